@@ -4,7 +4,7 @@ from daybook.functions.expressions import (
     day_of,
     days_between,
     display_name,
-    elapsed_seconds,
+    elapsed_micros,
     elapsed_whole_days,
     exact_mean,
     exact_percent,
@@ -18,7 +18,7 @@ __all__ = [
     "day_of",
     "days_between",
     "display_name",
-    "elapsed_seconds",
+    "elapsed_micros",
     "elapsed_whole_days",
     "exact_mean",
     "exact_percent",

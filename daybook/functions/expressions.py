@@ -40,25 +40,25 @@ def elapsed_whole_days(start: str | Column, end: str | Column) -> Column:
     return F.extract(F.lit("DAY"), col(end) - col(start))
 
 
-def elapsed_seconds(start: str | Column, end: str | Column) -> Column:
-    """Exact elapsed seconds from ``start`` to ``end`` (decimal, microsecond exact)."""
+def elapsed_micros(start: str | Column, end: str | Column) -> Column:
+    """Exact elapsed microseconds from ``start`` to ``end`` as a long (negative when ``end`` is earlier)."""
     gap = col(end) - col(start)
     return (
-        F.extract(F.lit("DAY"), gap).cast("decimal(20,6)") * 86400
-        + F.extract(F.lit("HOUR"), gap) * 3600
-        + F.extract(F.lit("MINUTE"), gap) * 60
-        + F.extract(F.lit("SECOND"), gap)
+        F.extract(F.lit("DAY"), gap).cast("long") * 86_400_000_000
+        + F.extract(F.lit("HOUR"), gap).cast("long") * 3_600_000_000
+        + F.extract(F.lit("MINUTE"), gap).cast("long") * 60_000_000
+        + (F.extract(F.lit("SECOND"), gap) * 1_000_000).cast("long")
     )
 
 
 def hours_between(start: str | Column, end: str | Column) -> Column:
     """Elapsed hours from ``start`` to ``end`` as a double; negative when ``end`` is earlier."""
-    return elapsed_seconds(start, end).cast("double") / 3600.0
+    return elapsed_micros(start, end) / 3_600_000_000.0
 
 
 def days_between(start: str | Column, end: str | Column) -> Column:
     """Elapsed days from ``start`` to ``end`` as a double, microsecond exact."""
-    return elapsed_seconds(start, end).cast("double") / 86400.0
+    return elapsed_micros(start, end) / 86_400_000_000.0
 
 
 def exact_mean(total: Column, count: Column, scale: int = 2) -> Column:

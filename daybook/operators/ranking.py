@@ -82,3 +82,45 @@ def competition_rank(df: DataFrame, group: Sequence[str], value: str, out: str)
     """``out`` = 1 + number of rows in the group with a strictly greater ``value``."""
     w = Window.partitionBy(*group).orderBy(F.col(value).desc())
     return df.withColumn(out, F.rank().over(w))
+
+
+def global_positions(df: DataFrame, order: Sequence[Column], out: str = "position",
+                     partitions: int | None = None) -> DataFrame:
+    """Number every row 1..N in ``order`` without gathering the rows into one task.
+
+    The frame is range-partitioned on ``order`` (partition ``i`` holds keys
+    before partition ``i + 1``), numbered within each partition, and each
+    partition's first number is offset by the row counts of the partitions
+    before it.  Only the per-partition counts (one row per partition) meet in
+    a small window.  ``order`` must be a total order (end it with a unique
+    column) for the numbering to be deterministic.
+    """
+    n = partitions or df.sparkSession.conf.get("spark.sql.shuffle.partitions")
+    ranged = (
+        df.repartitionByRange(int(n), *order)
+        .withColumn("_pid", F.spark_partition_id())
+    )
+    local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_pid").orderBy(*order)))
+    sizes = local.groupBy("_pid").agg(F.count(F.lit(1)).alias("_size"))
+    offsets = sizes.select(
+        "_pid", (F.sum("_size").over(Window.orderBy("_pid")) - F.col("_size")).alias("_offset")
+    )
+    return (
+        local.join(F.broadcast(offsets), "_pid")
+        .withColumn(out, F.col("_offset") + F.col("_local"))
+        .drop("_pid", "_local", "_offset")
+    )
+
+
+def ntile_of_position(position: Column, total: Column, n: int) -> Column:
+    """The ``ntile(n)`` group of a 1-based ``position`` among ``total`` rows.
+
+    Groups are consecutive, their sizes differ by at most one and the larger
+    groups come first, as SQL's ``NTILE`` defines them.
+    """
+    q = F.floor(total / n)
+    r = total - q * n
+    big = r * (q + 1)
+    return F.when(position <= big, F.floor((position - 1) / (q + 1)) + 1).otherwise(
+        r + F.floor((position - big - 1) / q) + 1
+    ).cast("int")
