@@ -72,6 +72,17 @@ class SnapshotTable:
         return version
 
 
+    def put(self, version: int, df: DataFrame) -> None:
+        """Write ``df`` as snapshot ``version`` (rewritten whole if it exists) and commit it.
+
+        Used by streaming sinks whose micro-batch id is the version: a replayed
+        batch rewrites its own snapshot with the same rows.
+        """
+        df.write.mode("overwrite").parquet(self.snapshot_path(version))
+        entry = self.spark.createDataFrame([(version, dt.datetime.now(), -1)], schema=_MANIFEST_SCHEMA)
+        entry.coalesce(1).write.mode("append").parquet(self.manifest_path)
+
+
 def validated_replace(table: SnapshotTable, df: DataFrame, key: str) -> int:
     """Replace ``table`` with ``df`` only if ``key`` is never NULL and never repeated.
 
