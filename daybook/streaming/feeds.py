@@ -28,7 +28,7 @@ from daybook.operators import latest_version
 from daybook.plans.store import SnapshotTable
 from daybook.session import run_folder
 from daybook.sources import SCHEMAS
-from daybook.streaming.state import version_changes
+from daybook.streaming.state import version_changes, version_history
 
 
 def feed_stream(spark: SparkSession, folder: str, table: str, max_files: int | None = None) -> DataFrame:
@@ -133,17 +133,18 @@ def run_daily_rentals(spark: SparkSession, feed: str, out: str, checkpoint: str,
         day_of("rental_date").alias("rental_day"),
         F.col("return_date").isNotNull().cast("int").alias("is_returned"),
     )
-    changes = version_changes(rows, "rental_id", "last_update", ["rental_day", "is_returned"])
+    history = version_history(rows, "rental_id", "last_update", ["rental_day", "is_returned"])
     sink = _write_batch(out)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        per_day = batch.groupBy("rental_day").agg(
+        changes = version_changes(batch, "rental_id", ["rental_day", "is_returned"])
+        per_day = changes.groupBy("rental_day").agg(
             F.sum("sign").cast("bigint").alias("rentals"),
             F.sum(F.col("sign") * F.col("is_returned")).cast("bigint").alias("returned"),
         )
         sink(per_day, batch_id)
 
-    return _start(changes, checkpoint, mode="append", batch_fn=publish, available_now=available_now)
+    return _start(history, checkpoint, mode="update", batch_fn=publish, available_now=available_now)
 
 
 def read_daily_rentals(spark: SparkSession, out: str) -> DataFrame:
@@ -186,17 +187,18 @@ def run_open_rentals_by_store(spark: SparkSession, feed: str, inventory: DataFra
         .select("rental_id", "last_update", "store_id",
                 F.col("return_date").isNull().cast("int").alias("is_open"))
     )
-    changes = version_changes(rows, "rental_id", "last_update", ["store_id", "is_open"])
+    history = version_history(rows, "rental_id", "last_update", ["store_id", "is_open"])
     sink = _write_batch(out)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        per_store = batch.filter(F.col("store_id").isNotNull()).groupBy("store_id").agg(
+        changes = version_changes(batch, "rental_id", ["store_id", "is_open"])
+        per_store = changes.filter(F.col("store_id").isNotNull()).groupBy("store_id").agg(
             F.sum("sign").cast("bigint").alias("rentals"),
             F.sum(F.col("sign") * F.col("is_open")).cast("bigint").alias("open_rentals"),
         )
         sink(per_store, batch_id)
 
-    return _start(changes, checkpoint, mode="append", batch_fn=publish, available_now=available_now)
+    return _start(history, checkpoint, mode="update", batch_fn=publish, available_now=available_now)
 
 
 def read_open_rentals_by_store(spark: SparkSession, out: str) -> DataFrame:

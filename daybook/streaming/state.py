@@ -1,54 +1,68 @@
 """Keyed version tracking for feeds that re-deliver and update records.
 
-``version_changes`` keeps, per record key, the attributes of the current
-version (the one with the greatest version column) in Spark's fault-tolerant
-state store.  When a newer version arrives it emits a retraction of the old
-attributes (sign -1) and an insertion of the new ones (sign +1); exact
-re-deliveries and versions older than the stored one emit nothing.  Summing
-``sign`` (or ``sign * measure``) of the emitted rows per group therefore
-gives exact counts over current versions, however the feed is batched.
+A record (a rental) may be delivered several times: exact re-deliveries, a
+newer version, or an older version arriving after a newer one.  Counts over
+*current* versions need, for every record touched by a micro-batch, the
+version that was current before the batch and the one current after it.
+
+``version_history`` is a streaming aggregation keyed by the record key that
+keeps, in Spark's checkpointed state store, the distinct deliveries of each
+record tagged with the micro-batch time at which they arrived (Structured
+Streaming evaluates ``current_timestamp()`` once per micro-batch and replays
+a batch with the same value).  In update mode each micro-batch emits the
+touched records with their history.
+
+``version_changes`` turns that output, inside ``foreachBatch``, into
+retractions (sign -1) of the previous current version and insertions (sign
++1) of the new one.  Exact re-deliveries and versions older than the current
+one produce nothing, so summing ``sign`` per group gives exact counts over
+current versions, however the feed is split into batches.  Everything runs
+as built-in JVM expressions; no row is handed to Python.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql import functions as F
+
+
+def version_history(stream: DataFrame, key: str, version: str, attrs: Sequence[str]) -> DataFrame:
+    """Per key, the set of (version, attrs..., arrival batch time) deliveries seen so far."""
+    stamped = stream.withColumn("_batch_time", F.current_timestamp())
+    delivery = F.struct(
+        F.col(version).alias("v"), *[F.col(a).alias(a) for a in attrs], F.col("_batch_time").alias("batch_time")
+    )
+    return stamped.groupBy(key).agg(F.collect_set(delivery).alias("history"))
 
 
-def version_changes(stream: DataFrame, key: str, version: str, attrs: Sequence[str]) -> DataFrame:
-    """Retractions and insertions of each key's current-version attributes.
+def version_changes(history: DataFrame, key: str, attrs: Sequence[str]) -> DataFrame:
+    """Retractions and insertions implied by one micro-batch of ``version_history`` output.
 
-    Output columns: ``key``, ``sign`` (int, -1 or +1) and ``attrs`` with
-    their input types.  The version column must be a timestamp.
+    Output columns: ``key``, ``sign`` (-1 or +1) and ``attrs``.
     """
-    fields = {f.name: f.dataType for f in stream.schema.fields}
-    attrs = list(attrs)
-    out_schema = T.StructType(
-        [T.StructField(key, fields[key]), T.StructField("sign", T.IntegerType())]
-        + [T.StructField(a, fields[a]) for a in attrs]
-    )
-    state_schema = T.StructType(
-        [T.StructField("version", T.TimestampNTZType())] + [T.StructField(a, fields[a]) for a in attrs]
-    )
+    now = F.array_max(F.transform("history", lambda d: d["batch_time"]))
+
+    def versions(hist):
+        return F.transform(hist, lambda d: F.struct(d["v"].alias("v"), *[d[a].alias(a) for a in attrs]))
 
-    def step(key_value: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        rows = pd.concat(list(batches), ignore_index=True)
-        newest = rows.loc[rows[version].idxmax()]
-        old = state.get if state.exists else None
-        if old is not None and not newest[version] > pd.Timestamp(old[0]):
-            return
-        out = []
-        if old is not None:
-            out.append([key_value[0], -1, *old[1:]])
-        new_attrs = [None if pd.isna(newest[a]) else newest[a] for a in attrs]
-        out.append([key_value[0], 1, *new_attrs])
-        state.update((newest[version].to_pydatetime(), *new_attrs))
-        yield pd.DataFrame(out, columns=[key, "sign", *attrs])
-
-    return stream.select(key, version, *attrs).groupBy(key).applyInPandasWithState(
-        step, out_schema, state_schema, "append", GroupStateTimeout.NoTimeout
+    cur = F.array_max(versions(F.col("history")))
+    before = F.array_max(versions(F.filter("history", lambda d: d["batch_time"] < now)))
+    h = history.select(key, cur.alias("cur"), before.alias("before"))
+    changed = h.filter(F.col("before").isNull() | (F.col("before.v") < F.col("cur.v")))
+    out = changed.select(
+        key,
+        F.explode(
+            F.when(
+                F.col("before").isNull(),
+                F.array(F.struct(F.lit(1).alias("sign"), F.col("cur").alias("x"))),
+            ).otherwise(
+                F.array(
+                    F.struct(F.lit(-1).alias("sign"), F.col("before").alias("x")),
+                    F.struct(F.lit(1).alias("sign"), F.col("cur").alias("x")),
+                )
+            )
+        ).alias("c"),
     )
+    return out.select(key, F.col("c.sign").alias("sign"), *[F.col(f"c.x.{a}").alias(a) for a in attrs])
