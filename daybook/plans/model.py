@@ -10,10 +10,15 @@ Scale notes:
 
 * ``current_rentals`` and ``payment_totals`` are both hash-aggregated on
   ``rental_id``, so joining them needs no further shuffle.
-* Catalog tables (film, category, film_category, city) do not grow with the
-  business; they are broadcast after a bounded row count.  Tables that grow
-  (inventory, renter, address, staff) are left to Spark's planner, which
-  broadcasts them only when its size estimate allows.
+* No join is forced to broadcast.  Spark's planner broadcasts a side only when
+  its size estimate is under ``spark.sql.autoBroadcastJoinThreshold``, and
+  adaptive execution revisits that choice with the measured size of each
+  shuffle; beyond the threshold the join is a sort-merge join.  The catalog
+  tables (film, category, film_category, city) do not grow with the business,
+  so they stay under the threshold at any scale; the growing dimensions
+  (inventory, renter, address, staff) are broadcast only while they are small.
+  ``broadcast_if_bounded`` is available to callers that want an explicit,
+  counted bound instead.
 """
 
 from __future__ import annotations
@@ -24,11 +29,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.functions import day_of
-from daybook.operators import broadcast_if_bounded, distinct_by, latest_version
+from daybook.operators import distinct_by, latest_version
 from daybook.sources import FrameSources, Sources, read_sources
 
-CATALOG_MAX_ROWS = 1_000_000
-
 
 class RentalData:
     """The ten source tables plus the derived frames built from them."""
@@ -40,8 +43,8 @@ class RentalData:
         return self.src.table(name)
 
     def catalog(self, name: str, *cols: str) -> DataFrame:
-        """A catalog table's columns, broadcast once its size is confirmed bounded."""
-        return broadcast_if_bounded(self.table(name).select(*cols), CATALOG_MAX_ROWS)
+        """A catalog table's columns (film, category, film_category or city)."""
+        return self.table(name).select(*cols)
 
     # ---- facts -------------------------------------------------------------
 
@@ -82,6 +85,43 @@ class RentalData:
             F.min("amount").alias("min_amount"),
         )
 
+    @cached_property
+    def facts(self) -> DataFrame:
+        """One row per current rental with everything the daily stages read.
+
+        ``rental_id, rental_date, return_date, rental_day, inventory_id,
+        customer_id, staff_id, film_id, store_id`` (NULL when the copy is
+        unknown) and the rental's payment totals (``payments`` 0 when unpaid).
+        The payment join needs no shuffle (both sides are partitioned by
+        ``rental_id``); the copy lookup shuffles the facts once by
+        ``inventory_id``, or not at all when inventory is small enough to
+        broadcast.
+        """
+        copies = self.table("inventory").select("inventory_id", "film_id", "store_id")
+        return (
+            self.rentals.join(self.payment_totals, "rental_id", "left")
+            .withColumn("payments", F.coalesce("payments", F.lit(0)))
+            .join(copies, "inventory_id", "left")
+            .select(
+                "rental_id", "rental_date", "return_date", "rental_day", "inventory_id", "customer_id",
+                "staff_id", "film_id", "store_id", "payments", "paid_total", "max_amount", "min_amount",
+            )
+        )
+
+    def materialized(self) -> RentalData:
+        """A copy whose ``facts`` are checkpointed to the session's shared checkpoint folder.
+
+        A job that reads the facts many times (the report reads them in ten
+        stages) then reduces the rental feed and joins payments and copies
+        once, instead of once per stage, and its lineage is cut there.
+        """
+        from daybook.session import ensure_checkpoint_dir
+
+        ensure_checkpoint_dir(self.facts.sparkSession)
+        other = RentalData(self.src)
+        other.facts = self.facts.checkpoint(eager=True)
+        return other
+
     # ---- dimension lookups --------------------------------------------------
 
     @cached_property
@@ -99,7 +139,7 @@ class RentalData:
         """Distinct (film, category) links with the category's name as stored."""
         links = self.table("film_category").select("film_id", "category_id").distinct()
         names = self.catalog("category", "category_id", F.col("name").alias("category_name"))
-        return broadcast_if_bounded(links.join(names, "category_id"), CATALOG_MAX_ROWS)
+        return links.join(names, "category_id")
 
     @cached_property
     def customer_cities(self) -> DataFrame:

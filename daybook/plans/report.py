@@ -51,8 +51,13 @@ REPORT_KEY = "rental_day"
 
 
 def report_stages(spark: SparkSession, source) -> tuple[DataFrame, list[DataFrame]]:
-    """R1 and the nine later stages, in the order the report chains them."""
-    d = data_of(spark, source)
+    """R1 and the nine later stages, in the order the report chains them.
+
+    The rental facts are checkpointed once and every stage reads them, so the
+    rental feed is reduced to current versions and joined to payments and
+    copies a single time for the whole report.
+    """
+    d = data_of(spark, source).materialized()
     revenue = stages.daily_revenue(spark, d)
     duration = stages.daily_duration_stats(spark, d).withColumnRenamed("total_rentals", "_r2_rentals")
     # Top and bottom category come from one aggregation of the same counts.

@@ -34,10 +34,9 @@ from daybook.plans.model import RentalData, data_of
 def rental_payment_totals(spark: SparkSession, source) -> DataFrame:
     """Per current rental: number of distinct payments, their total, largest and smallest amount."""
     d = data_of(spark, source)
-    cur = d.current_rentals.select("rental_id")
-    return cur.join(d.payment_totals, "rental_id", "left").select(
+    return d.facts.select(
         "rental_id",
-        F.coalesce("payments", F.lit(0)).cast("bigint").alias("payments"),
+        F.col("payments").cast("bigint").alias("payments"),
         F.coalesce("paid_total", F.lit(0)).cast("decimal(22,2)").alias("paid_total"),
         F.col("max_amount").cast("decimal(12,2)").alias("max_amount"),
         F.col("min_amount").cast("decimal(12,2)").alias("min_amount"),
@@ -46,8 +45,8 @@ def rental_payment_totals(spark: SparkSession, source) -> DataFrame:
 
 def _with_allowance(d: RentalData) -> DataFrame:
     """Current rentals left-joined to their film's allowance (NULL when copy or film is unknown)."""
-    allowance = d.copy_films.select("inventory_id", F.col("rental_duration").alias("allowed_days"))
-    return d.rentals.join(allowance, "inventory_id", "left")
+    allowance = d.films.select("film_id", F.col("rental_duration").alias("allowed_days"))
+    return d.facts.join(allowance, "film_id", "left")
 
 
 def rental_elapsed_days(spark: SparkSession, source) -> DataFrame:
@@ -79,11 +78,9 @@ def staff_display_names(spark: SparkSession, source) -> DataFrame:
 
 
 def _daily_revenue_base(d: RentalData) -> DataFrame:
-    rentals = d.rentals.select("rental_id", "rental_day")
-    joined = rentals.join(d.payment_totals, "rental_id", "left")
-    return joined.groupBy("rental_day").agg(
+    return d.facts.groupBy("rental_day").agg(
         # k payments give k rows, none gives one row
-        F.sum(F.greatest(F.lit(1), F.coalesce("payments", F.lit(0)))).cast("bigint").alias("total_rentals"),
+        F.sum(F.greatest(F.lit(1), F.col("payments"))).cast("bigint").alias("total_rentals"),
         F.coalesce(F.sum("paid_total"), F.lit(0)).cast("decimal(22,2)").alias("total_revenue"),
         F.max("max_amount").cast("decimal(12,2)").alias("max_paid_amount"),
         F.min("min_amount").cast("decimal(12,2)").alias("min_paid_amount"),
@@ -109,11 +106,8 @@ def daily_revenue(spark: SparkSession, source) -> DataFrame:
 def daily_revenue_change(spark: SparkSession, source) -> DataFrame:
     """Per rental day: revenue of its current rentals, the previous present day's, and the change."""
     d = data_of(spark, source)
-    daily = (
-        d.rentals.select("rental_id", "rental_day")
-        .join(d.payment_totals.select("rental_id", "paid_total"), "rental_id", "left")
-        .groupBy("rental_day")
-        .agg(F.coalesce(F.sum("paid_total"), F.lit(0)).cast("decimal(22,2)").alias("revenue"))
+    daily = d.facts.groupBy("rental_day").agg(
+        F.coalesce(F.sum("paid_total"), F.lit(0)).cast("decimal(22,2)").alias("revenue")
     )
     prev = previous_present(daily, "rental_day", "revenue")
     return daily.select(
@@ -127,8 +121,8 @@ def daily_revenue_change(spark: SparkSession, source) -> DataFrame:
 
 
 def _film_rentals(d: RentalData) -> DataFrame:
-    """Current rentals whose copy and film exist, with film attributes."""
-    return d.rentals.join(d.copy_films, "inventory_id")
+    """Current rentals whose copy and film exist, with film attributes (the film catalog is small)."""
+    return d.facts.join(d.films, "film_id")
 
 
 def daily_duration_stats(spark: SparkSession, source) -> DataFrame:
@@ -178,10 +172,8 @@ def daily_rating_counts(spark: SparkSession, source) -> DataFrame:
 def daily_category_counts(spark: SparkSession, source) -> DataFrame:
     """Rental-category links per (rental day, category name); a film in two categories counts twice."""
     d = data_of(spark, source)
-    copies = d.table("inventory").select("inventory_id", "film_id")
     film_day = (
-        d.rentals.select("rental_day", "inventory_id")
-        .join(copies, "inventory_id")
+        d.facts.filter(F.col("film_id").isNotNull())
         .groupBy("rental_day", "film_id").agg(F.count(F.lit(1)).alias("n"))
     )
     return (
@@ -192,7 +184,7 @@ def daily_category_counts(spark: SparkSession, source) -> DataFrame:
 
 def _customer_day_counts(d: RentalData) -> DataFrame:
     """Current rentals per (rental day, customer_id), aggregated before any customer lookup."""
-    return d.rentals.groupBy("rental_day", "customer_id").agg(F.count(F.lit(1)).alias("n"))
+    return d.facts.groupBy("rental_day", "customer_id").agg(F.count(F.lit(1)).alias("n"))
 
 
 def daily_city_counts(spark: SparkSession, source) -> DataFrame:
@@ -208,7 +200,7 @@ def daily_staff_counts(spark: SparkSession, source) -> DataFrame:
     """Rentals per (rental day, staff member); staff with no rental at all give one NULL-day row of 0."""
     d = data_of(spark, source)
     per_staff = (
-        d.rentals.filter(F.col("staff_id").isNotNull())
+        d.facts.filter(F.col("staff_id").isNotNull())
         .groupBy("rental_day", "staff_id").agg(F.count(F.lit(1)).alias("n"))
     )
     staff = d.table("staff").select("staff_id", display_name("first_name", "last_name").alias("full_name"))
