@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from daybook.functions import elapsed_whole_days, hours_between
 from daybook.operators import first_k_per_group
+from daybook.operators.pairs import co_occurrence_counts
 from daybook.plans.model import RentalData, data_of
 from daybook.plans.stages_sql import CURRENT_RENTALS, DISTINCT_PAYMENTS, whole_days
 
@@ -218,20 +219,14 @@ def _film_renters(d: RentalData) -> DataFrame:
 def similar_films(spark: SparkSession, source, k: int = 5) -> DataFrame:
     """For each film, the ``k`` films whose renters overlap most by Jaccard similarity.
 
-    Shared renters of two films are counted by joining the distinct
-    (film, customer) pairs with themselves on the customer, keeping each
-    unordered pair once (film_a < film_b) and aggregating map-side before the
-    shuffle on the pair.
+    Shared renters of two films are co-occurrence counts over the distinct
+    (film, customer) rows grouped by customer; a customer with many films is
+    split over several tasks (see ``co_occurrence_counts``).
     """
     d = data_of(spark, source)
     fc = _film_renters(d)
     sizes = fc.groupBy("film_id").agg(F.count(F.lit(1)).alias("renters"))
-    a = fc.select(F.col("film_id").alias("film_a"), "customer_id")
-    b = fc.select(F.col("film_id").alias("film_b"), "customer_id")
-    shared = (
-        a.join(b, "customer_id").filter(F.col("film_a") < F.col("film_b"))
-        .groupBy("film_a", "film_b").agg(F.count(F.lit(1)).alias("shared"))
-    )
+    shared = co_occurrence_counts(fc, ["customer_id"], "film_id", left="film_a", right="film_b", out="shared")
     sa = sizes.select(F.col("film_id").alias("film_a"), F.col("renters").alias("na"))
     sb = sizes.select(F.col("film_id").alias("film_b"), F.col("renters").alias("nb"))
     pairs = shared.join(sa, "film_a").join(sb, "film_b").withColumn(
@@ -270,21 +265,17 @@ def film_pair_cooccurrence(spark: SparkSession, source, top: int = 1000) -> Data
     """The ``top`` film pairs found together most often in one customer's basket of one day.
 
     A basket is the distinct films one customer (not the walk-in account)
-    rented on one rental date.  Pairs are counted per basket with a self-join
-    on the basket, aggregated map-side, then the ``top`` pairs are kept
-    (baskets descending, then film_a, film_b).
+    rented on one rental date.  Pairs are co-occurrence counts over baskets
+    (large baskets split over several tasks), then the ``top`` pairs are kept
+    (baskets descending, then film_a, film_b) with a per-task top-k.
     """
     d = data_of(spark, source)
     items = (
         _film_rentals(d).filter(F.col("customer_id") != WALK_IN_CUSTOMER)
         .select("customer_id", F.col("rental_date").cast("date").alias("day"), "film_id").distinct()
     )
-    a = items.select("customer_id", "day", F.col("film_id").alias("film_a"))
-    b = items.select("customer_id", "day", F.col("film_id").alias("film_b"))
-    counts = (
-        a.join(b, ["customer_id", "day"]).filter(F.col("film_a") < F.col("film_b"))
-        .groupBy("film_a", "film_b").agg(F.count(F.lit(1)).alias("baskets"))
-    )
+    counts = co_occurrence_counts(items, ["customer_id", "day"], "film_id", left="film_a", right="film_b",
+                                  out="baskets")
     return counts.orderBy(F.col("baskets").desc(), "film_a", "film_b").limit(top)
 
 
