@@ -38,6 +38,7 @@ class RentalData:
 
     def __init__(self, sources: Sources | FrameSources):
         self.src = sources
+        self._materialized = False
 
     def table(self, name: str) -> DataFrame:
         return self.src.table(name)
@@ -109,17 +110,25 @@ class RentalData:
         )
 
     def materialized(self) -> RentalData:
-        """A copy whose ``facts`` are checkpointed to the session's shared checkpoint folder.
+        """A copy whose ``facts`` are written once as Parquet under the shared checkpoint folder.
 
         A job that reads the facts many times (the report reads them in ten
         stages) then reduces the rental feed and joins payments and copies
-        once, instead of once per stage, and its lineage is cut there.
+        once instead of once per stage, and its lineage is cut there.  Each
+        stage's scan of the written facts reads only the columns it needs, and
+        day filters are pushed into it.  Calling it on materialized data
+        returns the data unchanged.
         """
-        from daybook.session import ensure_checkpoint_dir
+        if self._materialized:
+            return self
+        from daybook.session import run_folder
 
-        ensure_checkpoint_dir(self.facts.sparkSession)
+        spark = self.facts.sparkSession
+        path = run_folder(spark, "facts")
+        self.facts.write.parquet(path)
         other = RentalData(self.src)
-        other.facts = self.facts.checkpoint(eager=True)
+        other.facts = spark.read.parquet(path)
+        other._materialized = True
         return other
 
     # ---- dimension lookups --------------------------------------------------
