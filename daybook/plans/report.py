@@ -141,3 +141,29 @@ def key_violations(report: DataFrame, key: str = REPORT_KEY) -> DataFrame:
 def report_key_check(spark: SparkSession, source) -> DataFrame:
     """Key check of the report as built, before storing: NULL or repeated ``rental_day`` values."""
     return key_violations(daily_report(spark, source))
+
+
+STAGE_NAMES = ("duration_stats", "top_category", "bottom_category", "top_movie", "top_city", "top_rating",
+               "customer_activity", "top_staff", "multi_film_customers")
+
+
+def stage_coverage(spark: SparkSession, source) -> DataFrame:
+    """Per rental day: which later stages have a row for the day, and the first one that does not.
+
+    A report row's columns are blank from the first stage in chain order that
+    has no row for that day (the multi-film count then reads 0), so
+    ``first_missing_stage`` names why a row is incomplete; NULL when every
+    stage has the day (a day simply without multi-film customers also shows
+    that stage as missing, with no effect on earlier columns).
+    """
+    first, later = report_stages(spark, source)
+    days = first.select(REPORT_KEY)
+    flags = []
+    for name, stage in zip(STAGE_NAMES, later):
+        present = stage.select(REPORT_KEY).distinct().withColumn(f"has_{name}", F.lit(True))
+        days = days.join(present, REPORT_KEY, "left")
+        flags.append(F.coalesce(F.col(f"has_{name}"), F.lit(False)).alias(f"has_{name}"))
+    first_missing = F.coalesce(
+        *[F.when(~F.coalesce(F.col(f"has_{n}"), F.lit(False)), F.lit(n)) for n in STAGE_NAMES]
+    )
+    return days.select(REPORT_KEY, *flags, first_missing.alias("first_missing_stage"))

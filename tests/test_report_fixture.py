@@ -96,3 +96,11 @@ def test_range_matches_full_report(spark, first, last, days):
     got = [tuple(r) for r in report.daily_report_range(spark, src, first, last).collect()]
     full = [r for r in fixtures.EXPECTED_REPORT if first <= r[0].isoformat() <= last]
     assert sorted(got) == sorted(full) and len(got) == days
+
+
+def test_stage_coverage_names_the_first_missing_stage(spark):
+    rows = {r["rental_day"]: r for r in report.stage_coverage(spark, fixtures.build(spark)).collect()}
+    assert rows[dt.date(2024, 1, 5)]["first_missing_stage"] == "top_category"
+    assert rows[dt.date(2024, 1, 5)]["has_duration_stats"] is True
+    assert rows[dt.date(2024, 1, 2)]["first_missing_stage"] is None
+    assert rows[dt.date(2024, 1, 1)]["first_missing_stage"] == "multi_film_customers"
