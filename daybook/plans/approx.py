@@ -1,7 +1,8 @@
 """Approximate, one-pass summaries with stated error bounds.
 
-* distinct counts use HyperLogLog++ (``approx_count_distinct``) with a 1%
-  relative standard deviation, far inside a 5% tolerance;
+* distinct counts use mergeable HLL sketches (``hll_sketch_agg``, lgK 16):
+  small sets are kept as exact coupon lists, larger ones as 65,536 registers
+  with a relative standard error of about 0.4%, far inside a 5% tolerance;
 * quantiles use Spark's Greenwald-Khanna summary (``percentile_approx``) with
   accuracy 10,000, a rank error of at most 0.01% of each group;
 * heavy hitters are counted exactly per film: the key space is the film
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from daybook.functions import elapsed_whole_days, month_of
 from daybook.plans.model import data_of
 
-DISTINCT_RSD = 0.01
+SKETCH_LG_K = 16
 QUANTILE_ACCURACY = 10_000
 
 
@@ -29,8 +30,9 @@ def approx_daily_distinct_customers(spark: SparkSession, source) -> DataFrame:
         d.rentals.join(copies, "inventory_id", "left")
         .groupBy("rental_day")
         .agg(
-            F.approx_count_distinct("customer_id", DISTINCT_RSD).cast("double").alias("customers_est"),
-            F.approx_count_distinct("film_id", DISTINCT_RSD).cast("double").alias("films_est"),
+            F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", SKETCH_LG_K)).cast("double")
+            .alias("customers_est"),
+            F.hll_sketch_estimate(F.hll_sketch_agg("film_id", SKETCH_LG_K)).cast("double").alias("films_est"),
         )
     )
 
