@@ -27,8 +27,8 @@ def report_table(spark: SparkSession, root: str) -> SnapshotTable:
 def refresh_report(spark: SparkSession, source, root: str) -> DataFrame:
     """Rebuild the report from ``source``, store it under ``root`` and return the stored rows."""
     table = report_table(spark, root)
-    validated_replace(table, daily_report(spark, source), REPORT_KEY)
-    return read_report(spark, root)
+    version = validated_replace(table, daily_report(spark, source), REPORT_KEY)
+    return conform(table.read(version), REPORT_SCHEMA)
 
 
 def read_report(spark: SparkSession, root: str) -> DataFrame:

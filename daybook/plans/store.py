@@ -54,9 +54,9 @@ class SnapshotTable:
     def exists(self) -> bool:
         return self.current_version() is not None
 
-    def read(self) -> DataFrame:
-        """The latest committed snapshot."""
-        v = self.current_version()
+    def read(self, version: int | None = None) -> DataFrame:
+        """The latest committed snapshot, or the committed snapshot ``version``."""
+        v = self.current_version() if version is None else version
         if v is None:
             raise FileNotFoundError(f"no committed snapshot under {self.path}")
         return self.spark.read.parquet(self.snapshot_path(v))
