@@ -45,13 +45,19 @@ def exact_repeats(df: DataFrame) -> DataFrame:
 
 def _unmatched(d: RentalData, fk: str, dim: str, dim_key: str) -> DataFrame:
     per_key = (
-        d.current_rentals.filter(F.col(fk).isNotNull())
+        d.facts.filter(F.col(fk).isNotNull())
         .groupBy(fk).agg(F.count(F.lit(1)).alias("c"))
     )
     keys = d.table(dim).select(F.col(dim_key).alias(fk)).distinct()
     return per_key.join(keys, fk, "left_anti").agg(F.sum("c").alias("n"))
 
 
+def _counted(df: DataFrame, **rules) -> DataFrame:
+    """Several ``count_if`` rules over one frame in a single pass, one output row per rule."""
+    counts = df.agg(*[F.count_if(cond).cast("bigint").alias(name) for name, cond in rules.items()])
+    return counts.unpivot([], list(rules), "rule", "violations")
+
+
 def _missing(df: DataFrame, fk: str, dim: DataFrame, dim_key: str, null_counts: bool = False) -> DataFrame:
     keys = dim.select(F.col(dim_key).alias(fk)).distinct()
     rows = df if null_counts else df.filter(F.col(fk).isNotNull())
@@ -59,24 +65,29 @@ def _missing(df: DataFrame, fk: str, dim: DataFrame, dim_key: str, null_counts:
 
 
 def source_integrity_report(spark: SparkSession, source) -> DataFrame:
-    """One row per rule, always all fourteen, with the number of offending rows (0 if none)."""
-    d = data_of(spark, source)
-    cur = d.current_rentals
+    """One row per rule, always all fourteen, with the number of offending rows (0 if none).
+
+    The current rentals are reduced once and written with their copy lookup
+    (the shared fact frame); the five rules over current rentals read that.
+    """
+    d = data_of(spark, source).materialized()
+    cur = d.facts
     pay = d.payments
     rental_ids = d.table("rental").select("rental_id")
     parts = [
         _rule("rental_repeat", exact_repeats(d.table("rental"))),
         _rule("payment_repeat", exact_repeats(d.table("payment"))),
         _rule("film_category_repeat", exact_repeats(d.table("film_category"))),
-        _rule("rental_null_staff", cur.agg(F.count_if(F.col("staff_id").isNull()).alias("n"))),
-        _rule("rental_no_inventory", _unmatched(d, "inventory_id", "inventory", "inventory_id")),
+        _counted(
+            cur,
+            rental_null_staff=F.col("staff_id").isNull(),
+            rental_no_inventory=F.col("inventory_id").isNotNull() & ~F.col("copy_known"),
+            rental_return_before=F.col("return_date") < F.col("rental_date"),
+        ),
         _rule("rental_no_customer", _unmatched(d, "customer_id", "renter", "customer_id")),
         _rule("rental_no_staff", _unmatched(d, "staff_id", "staff", "staff_id")),
-        _rule("rental_return_before",
-              cur.agg(F.count_if(F.col("return_date") < F.col("rental_date")).alias("n"))),
-        _rule("payment_null_rental", pay.agg(F.count_if(F.col("rental_id").isNull()).alias("n"))),
+        _counted(pay, payment_null_rental=F.col("rental_id").isNull(), payment_not_positive=F.col("amount") <= 0),
         _rule("payment_no_rental", _missing(pay, "rental_id", rental_ids, "rental_id")),
-        _rule("payment_not_positive", pay.agg(F.count_if(F.col("amount") <= 0).alias("n"))),
         _rule("inventory_no_film",
               _missing(d.table("inventory"), "film_id", d.table("film"), "film_id", null_counts=True)),
         _rule("renter_no_address",

@@ -92,20 +92,24 @@ class RentalData:
 
         ``rental_id, rental_date, return_date, rental_day, inventory_id,
         customer_id, staff_id, film_id, store_id`` (NULL when the copy is
-        unknown) and the rental's payment totals (``payments`` 0 when unpaid).
+        unknown), ``copy_known`` and the rental's payment totals
+        (``payments`` 0 when unpaid).
         The payment join needs no shuffle (both sides are partitioned by
         ``rental_id``); the copy lookup shuffles the facts once by
         ``inventory_id``, or not at all when inventory is small enough to
         broadcast.
         """
-        copies = self.table("inventory").select("inventory_id", "film_id", "store_id")
+        copies = self.table("inventory").select(
+            "inventory_id", "film_id", "store_id", F.lit(True).alias("copy_known")
+        )
         return (
             self.rentals.join(self.payment_totals, "rental_id", "left")
             .withColumn("payments", F.coalesce("payments", F.lit(0)))
             .join(copies, "inventory_id", "left")
             .select(
                 "rental_id", "rental_date", "return_date", "rental_day", "inventory_id", "customer_id",
-                "staff_id", "film_id", "store_id", "payments", "paid_total", "max_amount", "min_amount",
+                "staff_id", "film_id", "store_id", F.coalesce("copy_known", F.lit(False)).alias("copy_known"),
+                "payments", "paid_total", "max_amount", "min_amount",
             )
         )
 
