@@ -102,3 +102,24 @@ def test_windowed_counts_drop_only_late_rows(spark, feed, tmp_path):
     days = [r["window_day"] for r in rows]
     assert len(days) == len(set(days))
     assert all(r["rentals"] > 0 for r in rows)
+
+
+def test_windowed_counts_single_batch_equal_closed_days(spark, sf001, tmp_path):
+    from pyspark.sql import functions as F
+
+    feed = tmp_path / "one"
+    feed.mkdir()
+    split_feed(sf001, "rental", str(feed), 1)
+    out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
+    streams.run_windowed_rentals(spark, str(feed), out, ck, delay="2 days").awaitTermination()
+    got = {r["window_day"]: r["rentals"] for r in spark.read.parquet(out).collect()}
+    rental = load_table(spark, sf001, "rental")
+    latest = rental.agg(F.max("rental_date")).first()[0]
+    import datetime as dt
+    watermark = latest - dt.timedelta(days=2)
+    per_day = rental.groupBy(F.col("rental_date").cast("date").alias("d")).agg(
+        F.count_distinct("rental_id").alias("n")).collect()
+    # nothing is late within one batch; a day's window is emitted once the watermark passes its end
+    want = {r["d"]: r["n"] for r in per_day
+            if dt.datetime.combine(r["d"] + dt.timedelta(days=1), dt.time()) <= watermark}
+    assert got == want
