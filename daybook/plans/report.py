@@ -80,7 +80,10 @@ def report_stages(spark: SparkSession, source) -> tuple[DataFrame, list[DataFram
 
 def daily_report(spark: SparkSession, source) -> DataFrame:
     """One row per rental day with the report's 24 columns, in order and with their types."""
-    first, later = report_stages(spark, source)
+    return _assemble(*report_stages(spark, source))
+
+
+def _assemble(first: DataFrame, later: list[DataFrame]) -> DataFrame:
     chained = chain_left_join(first, later, REPORT_KEY)
     out = chained.select(
         F.col(f"{REPORT_KEY}__0").alias("rental_day"),
@@ -121,13 +124,16 @@ def daily_report_range(spark: SparkSession, source, first_day: date | str = "202
                        last_day: date | str = "2025-03-31") -> DataFrame:
     """The report's rows for ``first_day`` to ``last_day`` inclusive, equal to the full report's.
 
-    The range is applied to the finished report, so the first day's
-    ``rental_difference`` is still taken against the previous day present in
-    the whole history.  Catalyst pushes the day filter into the per-day
-    stages where that is safe; the version reduction and the lag see all days.
+    The stages after the first are per-day aggregates, so they are filtered to
+    the range before the chain; the filter is on their grouping key and reaches
+    the scan of the rental facts.  The first stage keeps every day until its
+    lag is taken, so the first day's ``rental_difference`` is still measured
+    against the previous day present in the whole history.
     """
     lo, hi = F.lit(str(first_day)).cast("date"), F.lit(str(last_day)).cast("date")
-    return daily_report(spark, source).filter(F.col("rental_day").between(lo, hi))
+    first, later = report_stages(spark, source)
+    in_range = [stage.filter(F.col(REPORT_KEY).between(lo, hi)) for stage in later]
+    return _assemble(first, in_range).filter(F.col(REPORT_KEY).between(lo, hi))
 
 
 def key_violations(report: DataFrame, key: str = REPORT_KEY) -> DataFrame:
