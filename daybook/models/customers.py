@@ -69,7 +69,7 @@ def customer_behaviour(d: RentalData) -> DataFrame:
 
 def customer_segments(spark: SparkSession, source, k: int = SEGMENTS) -> DataFrame:
     """Cluster known renting customers into ``k`` behaviour segments (k-means on scaled features)."""
-    d = data_of(spark, source)
+    d = data_of(spark, source).materialized()  # the facts are read three times below
     feats = customer_behaviour(d).withColumn("log_rentals", F.log1p("rentals")).withColumn(
         "log_spend", F.log1p(F.greatest(F.col("spend").cast("double"), F.lit(0.0)))
     )
@@ -130,7 +130,7 @@ def customer_churn_model(spark: SparkSession, source, cutoff: str = CHURN_CUTOFF
     """
     import datetime as dt
 
-    d = data_of(spark, source)
+    d = data_of(spark, source).materialized()  # the facts are read four times below
     earlier = (dt.datetime.fromisoformat(cutoff) - dt.timedelta(days=horizon_days)).isoformat(sep=" ")
     train = _churn_frame(d, earlier, horizon_days)
     now = _churn_frame(d, cutoff, horizon_days)

@@ -26,7 +26,7 @@ SMOOTHING = 5.0  # pseudo-returns pulling a short history toward the overall lat
 
 def late_return_features(spark: SparkSession, source, cutoff: str = CUTOFF) -> DataFrame:
     """Labelled rentals with their features; ``train`` marks rentals before ``cutoff``."""
-    d = data_of(spark, source)
+    d = data_of(spark, source).materialized()  # the facts are read three times below
     returns = labelled_returns(d)
     cut = F.lit(cutoff).cast("timestamp_ntz")
     # overall late share of returns completed before the cutoff: one number
