@@ -57,10 +57,49 @@ def _write_batch(folder: str):
 
 
 def _read_batches(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
+    """All change sets under ``folder`` with their ``batch`` number (empty when there are none)."""
+    with_batch = T.StructType(list(schema.fields) + [T.StructField("batch", T.LongType())])
     try:
-        return spark.read.schema(schema).parquet(folder)
+        return spark.read.schema(with_batch).parquet(folder)
     except Exception:
-        return spark.createDataFrame([], schema)
+        return spark.createDataFrame([], with_batch)
+
+
+def _summed_changes(spark: SparkSession, folder: str, schema: T.StructType, key: str) -> DataFrame:
+    """Running totals per ``key``: the latest compacted base plus every later change set.
+
+    ``schema`` holds ``key`` and the summed measures.  A base written by
+    ``compact_changes`` records the last batch it covers; change sets up to
+    that batch are already in it and are skipped.
+    """
+    measures = [f.name for f in schema.fields if f.name != key]
+    base_table = SnapshotTable(spark, f"{folder}/_base")
+    through = -1
+    parts = []
+    if base_table.exists():
+        base = base_table.read()
+        through = base.agg(F.max("through_batch")).first()[0]
+        parts.append(base.select(key, *measures))
+    changes = _read_batches(spark, folder, schema).filter(F.col("batch") > through).select(key, *measures)
+    parts.append(changes)
+    rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    return rows.groupBy(key).agg(*[F.sum(m).cast("bigint").alias(m) for m in measures])
+
+
+def compact_changes(spark: SparkSession, folder: str, schema: T.StructType, key: str) -> int:
+    """Fold every committed change set under ``folder`` into a new base snapshot.
+
+    Readers then read the base and only the change sets written after it.
+    Nothing is deleted: older change sets stay where they are and are skipped.
+    Returns the last batch the base covers (-1 when there is nothing to fold).
+    """
+    changes = _read_batches(spark, folder, schema)
+    last = changes.agg(F.max("batch")).first()[0]
+    if last is None:
+        return -1
+    totals = _summed_changes(spark, folder, schema, key).withColumn("through_batch", F.lit(last))
+    SnapshotTable(spark, f"{folder}/_base").replace(totals, -1)
+    return last
 
 
 # ---- exact re-delivery removal ------------------------------------------------
@@ -149,12 +188,7 @@ def run_daily_rentals(spark: SparkSession, feed: str, out: str, checkpoint: str,
 
 def read_daily_rentals(spark: SparkSession, out: str) -> DataFrame:
     """Sum of all committed change sets: the current counts per rental day."""
-    return (
-        _read_batches(spark, out, _DAY_CHANGES)
-        .groupBy("rental_day")
-        .agg(F.sum("rentals").cast("bigint").alias("rentals"), F.sum("returned").cast("bigint").alias("returned"))
-        .filter(F.col("rentals") > 0)
-    )
+    return _summed_changes(spark, out, _DAY_CHANGES, "rental_day").filter(F.col("rentals") > 0)
 
 
 def stream_daily_rentals(spark: SparkSession, source: str) -> DataFrame:
@@ -202,13 +236,8 @@ def run_open_rentals_by_store(spark: SparkSession, feed: str, inventory: DataFra
 
 
 def read_open_rentals_by_store(spark: SparkSession, out: str) -> DataFrame:
-    return (
-        _read_batches(spark, out, _STORE_CHANGES)
-        .groupBy("store_id")
-        .agg(F.sum("rentals").cast("bigint").alias("rentals"),
-             F.sum("open_rentals").cast("bigint").alias("open_rentals"))
-        .filter(F.col("rentals") > 0)
-    )
+    """Sum of all committed change sets: current and open rentals per store."""
+    return _summed_changes(spark, out, _STORE_CHANGES, "store_id").filter(F.col("rentals") > 0)
 
 
 def stream_open_rentals_by_store(spark: SparkSession, source: str) -> DataFrame:
@@ -239,6 +268,7 @@ def run_rental_feed_merge(spark: SparkSession, feed: str, out: str, checkpoint:
 
 
 def read_current_state(spark: SparkSession, out: str) -> DataFrame:
+    """The newest version per rental across all change sets."""
     changes = _read_batches(spark, out, SCHEMAS["rental"]).select(*_RENTAL_COLS)
     return latest_version(changes, "rental_id", "last_update")
 

@@ -123,3 +123,25 @@ def test_windowed_counts_single_batch_equal_closed_days(spark, sf001, tmp_path):
     want = {r["d"]: r["n"] for r in per_day
             if dt.datetime.combine(r["d"] + dt.timedelta(days=1), dt.time()) <= watermark}
     assert got == want
+
+
+def test_compaction_keeps_totals_and_later_batches_add_on(spark, sf001, tmp_path):
+    feed = tmp_path / "f"
+    feed.mkdir()
+    staged = split_feed(sf001, "rental", str(tmp_path), 4)
+    import shutil
+    for f in staged[:2]:
+        shutil.copyfile(f, feed / f.split("/")[-1])
+    out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
+    streams.run_daily_rentals(spark, str(feed), out, ck, max_files=1).awaitTermination()
+    before = spark_rows(streams.read_daily_rentals(spark, out))
+    streams.compact_changes(spark, out, streams._DAY_CHANGES, "rental_day")
+    assert spark_rows(streams.read_daily_rentals(spark, out)) == before
+    for f in staged[2:]:
+        shutil.copyfile(f, feed / f.split("/")[-1])
+    streams.run_daily_rentals(spark, str(feed), out, ck, max_files=1).awaitTermination()
+    from pyspark.sql import functions as F
+    d = model.data_of(spark, sf001)
+    want = spark_rows(d.rentals.groupBy("rental_day").agg(
+        F.count(F.lit(1)).alias("rentals"), F.count("return_date").alias("returned")))
+    assert spark_rows(streams.read_daily_rentals(spark, out)) == want
