@@ -106,7 +106,7 @@ def global_positions(df: DataFrame, order: Sequence[Column], out: str = "positio
         "_pid", (F.sum("_size").over(Window.orderBy("_pid")) - F.col("_size")).alias("_offset")
     )
     return (
-        local.join(F.broadcast(offsets), "_pid")
+        local.join(F.broadcast(offsets), "_pid")  # one row per partition
         .withColumn(out, F.col("_offset") + F.col("_local"))
         .drop("_pid", "_local", "_offset")
     )

@@ -73,7 +73,7 @@ def enriched_rentals(spark: SparkSession, source) -> DataFrame:
         d.current_rentals.join(totals, "rental_id", "left")
         .join(inv, "inventory_id", "left")
         .join(films, "film_id", "left")
-        .join(F.broadcast(cats), "film_id", "left")
+        .join(F.broadcast(cats), "film_id", "left")  # one row per film of the fixed catalog
         .join(d.customer_cities, "customer_id", "left")
         .join(staff, "staff_id", "left")
     )

@@ -229,7 +229,7 @@ def rental_hour_profile(spark: SparkSession, source) -> DataFrame:
     )
     total = F.sum("rentals").over(Window.partitionBy())
     return (
-        slots.join(F.broadcast(counts), ["weekday", "hour"], "left")
+        slots.join(F.broadcast(counts), ["weekday", "hour"], "left")  # at most 168 rows
         .select("weekday", "hour", F.coalesce("n", F.lit(0)).cast("bigint").alias("rentals"))
         .withColumn("share", F.col("rentals") / total)
     )
