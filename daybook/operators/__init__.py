@@ -1,6 +1,6 @@
 """Reusable DataFrame operators behind the report and the analytics jobs."""
 
-from daybook.operators.joins import broadcast_if_bounded, chain_left_join
+from daybook.operators.joins import broadcast_if_bounded, chain_left_join, skew_aware_lookup
 from daybook.operators.ranking import (
     bottom_per_group,
     competition_rank,
@@ -23,5 +23,6 @@ __all__ = [
     "label_extremes",
     "latest_version",
     "previous_present",
+    "skew_aware_lookup",
     "top_per_group",
 ]

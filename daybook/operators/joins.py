@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 # A dimension is broadcast only when at most this many rows were counted.
@@ -40,3 +40,32 @@ def chain_left_join(first: DataFrame, stages: Sequence[DataFrame], key: str) ->
         acc = acc.join(right, F.col(prev) == F.col(cur), "left")
         prev = cur
     return acc
+
+
+def skew_aware_lookup(facts: DataFrame, lookup: DataFrame, key: str, how: str = "left",
+                      hot_share: float = 0.01) -> DataFrame:
+    """Join ``facts`` to a ``lookup`` with one row per ``key``, splitting hot keys off first.
+
+    A key holding more than ``hot_share`` of the facts' rows would make one
+    oversized join partition.  Such keys (at most ``1 / hot_share`` of them,
+    found with one map-side combined count) are joined against their lookup
+    rows by broadcast; every other key takes the ordinary shuffle join.  The
+    result equals ``facts.join(lookup, key, how)`` for ``how`` in
+    ``"left"`` and ``"inner"``.
+    """
+    counts = facts.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    total = F.sum("_n").over(Window.partitionBy())
+    hot = (
+        counts.filter(F.col(key).isNotNull())
+        .withColumn("_share", F.col("_n") / total)
+        .filter(F.col("_share") > hot_share)
+        .select(key)
+    )
+    hot_keys = [r[key] for r in hot.collect()]  # at most 1 / hot_share keys
+    if not hot_keys:
+        return facts.join(lookup, key, how)
+    is_hot = F.col(key).isin(hot_keys)
+    hot_rows = lookup.filter(is_hot)  # one row per hot key
+    joined_hot = facts.filter(is_hot).join(F.broadcast(hot_rows), key, how)
+    joined_cold = facts.filter(~is_hot | F.col(key).isNull()).join(lookup.filter(~is_hot), key, how)
+    return joined_hot.unionByName(joined_cold)

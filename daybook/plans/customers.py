@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from daybook.functions import day_of, days_between, elapsed_whole_days, month_of
+from daybook.operators import skew_aware_lookup
 from daybook.operators.ranking import global_positions, ntile_of_position
 from daybook.plans.model import RentalData, data_of
 from daybook.plans.stages_sql import CURRENT_RENTALS, DISTINCT_PAYMENTS, whole_days
@@ -327,7 +328,8 @@ def overdue_open_rentals(spark: SparkSession, source, cutoff: str = REFERENCE_TI
         .withColumn("days_overdue", elapsed_whole_days(due, cut).cast("int"))
     )
     emails = d.table("renter").select("customer_id", "email")
-    return open_.join(emails, "customer_id", "left").select(
+    # the walk-in account can hold a large share of open rentals: split it off before the lookup
+    return skew_aware_lookup(open_, emails, "customer_id").select(
         "rental_id", "customer_id", "email", "rental_date", "days_overdue"
     )
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from daybook.functions import day_of, display_name, hours_between
-from daybook.operators import latest_version
+from daybook.operators import latest_version, skew_aware_lookup
 from daybook.plans.model import data_of
 from daybook.plans.stages_sql import CURRENT_RENTALS, DISTINCT_PAYMENTS
 from daybook.plans.store import SnapshotTable
@@ -74,9 +74,10 @@ def enriched_rentals(spark: SparkSession, source) -> DataFrame:
         .join(inv, "inventory_id", "left")
         .join(films, "film_id", "left")
         .join(F.broadcast(cats), "film_id", "left")  # one row per film of the fixed catalog
-        .join(d.customer_cities, "customer_id", "left")
         .join(staff, "staff_id", "left")
     )
+    # the walk-in account holds a large share of rentals: split it off before the city lookup
+    r = skew_aware_lookup(r, d.customer_cities, "customer_id")
     return r.select(
         "rental_id", "rental_date", "return_date", "customer_id", "film_id", "title", "rating",
         F.col("rental_duration").cast("int"), "store_id",

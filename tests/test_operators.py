@@ -57,3 +57,19 @@ def test_latest_version_keeps_null_of_newest(spark):
     df = spark.createDataFrame(rows, "k int, a int, b int, v int")
     got = sorted(tuple(r) for r in latest_version(df, "k", "v").collect())
     assert got == [(1, 10, None, 3), (2, 7, 1, 1)]
+
+
+@pytest.mark.parametrize("how", ["left", "inner"])
+def test_skew_aware_lookup_equals_plain_join(spark, how):
+    from daybook.operators import skew_aware_lookup
+
+    # made-up facts where key 1 holds most rows, plus NULL and unknown keys
+    facts = spark.createDataFrame([(1, i) for i in range(60)] + [(2, 100), (3, 101), (None, 102), (9, 103)],
+                                  "k int, v int")
+    lookup = spark.createDataFrame([(1, "a"), (2, "b"), (3, "c"), (4, "d")], "k int, name string")
+    def rows(df):
+        return sorted((tuple(r) for r in df.select("k", "v", "name").collect()), key=repr)
+
+    got = rows(skew_aware_lookup(facts, lookup, "k", how))
+    want = rows(facts.join(lookup, "k", how))
+    assert got == want
