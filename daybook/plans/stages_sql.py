@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the report stages and the report.
+"""SQL statements (DuckDB dialect) of what the report stages and the report return.
 
 Each constant states what one query returns, over views named after the ten
 source tables.  They are written the plain way, joining facts to dimensions
@@ -196,7 +196,7 @@ def _strip_with(sql: str) -> str:
 
 DAILY_REPORT_SQL = f"""WITH {CURRENT_RENTALS}, {DISTINCT_PAYMENTS}, {FILM_RENTALS}, {CATEGORY_LINKS},
 {CITY_RENTALS}, {STAFF_RENTALS},
-r1 AS (
+revenue AS (
   SELECT rental_day, total_rentals, total_revenue, max_paid_amount, min_paid_amount,
          coalesce(total_rentals - lag(total_rentals) OVER (ORDER BY rental_day), 0) AS rental_difference
   FROM (
@@ -205,67 +205,67 @@ r1 AS (
            min(p.amount) AS min_paid_amount
     FROM cur c LEFT JOIN pay p ON p.rental_id = c.rental_id GROUP BY 1)
 ),
-r2 AS (
+durations AS (
   SELECT rental_day, count(*) AS total_rentals, sum(dur) AS s, count(dur) AS c,
          count(CASE WHEN dur = rental_duration THEN 1 END) AS on_time,
          count(CASE WHEN dur > rental_duration THEN 1 END) AS late
   FROM (SELECT rental_day, rental_duration, {whole_days('rental_date', 'return_date')} AS dur FROM fr)
   GROUP BY 1
 ),
-r3 AS ({top_label('cat_links', 'category_name', 'most_rented_category', 'total_rentals_per_cat')}),
-r4 AS ({top_label('cat_links', 'category_name', 'least_rented_category', 'total_rentals_per_least_cat',
+cat_top AS ({top_label('cat_links', 'category_name', 'most_rented_category', 'total_rentals_per_cat')}),
+cat_bottom AS ({top_label('cat_links', 'category_name', 'least_rented_category', 'total_rentals_per_least_cat',
                   desc=False)}),
-r5 AS ({top_label('fr', 'title', 'most_rented_movie', 'n_title')}),
-r6 AS ({top_label('city_rentals', 'city', 'city_with_most_customers', 'n_city')}),
-r7 AS ({top_label('fr', 'rating', 'most_rented_rating', 'rentals_per_rating')}),
-r8 AS (
+movie_top AS ({top_label('fr', 'title', 'most_rented_movie', 'n_title')}),
+city_top AS ({top_label('city_rentals', 'city', 'city_with_most_customers', 'n_city')}),
+rating_top AS ({top_label('fr', 'rating', 'most_rented_rating', 'rentals_per_rating')}),
+activity AS (
   SELECT CAST(c.rental_date AS DATE) AS rental_day, count(c.rental_id) AS total,
          count(CASE WHEN r.active = 1 THEN c.rental_id END) AS active
   FROM cur c JOIN renter r ON r.customer_id = c.customer_id GROUP BY 1
 ),
-r9 AS (
+multi AS (
   SELECT rental_day, count(*) AS multi FROM (
     SELECT fr.rental_day, fr.customer_id, count(DISTINCT fr.film_id) AS films
     FROM fr JOIN renter r ON r.customer_id = fr.customer_id GROUP BY 1, 2) WHERE films > 1 GROUP BY 1
 ),
-r10 AS (
+staff_top AS (
   SELECT rental_day, full_name AS best_staff_name, n AS best_staff_rental_count FROM (
     SELECT rental_day, full_name, n,
            row_number() OVER (PARTITION BY rental_day ORDER BY n DESC, full_name ASC NULLS LAST) AS rk
     FROM (SELECT rental_day, full_name, count(rental_id) AS n FROM staff_rentals GROUP BY 1, 2))
   WHERE rk = 1
 )
-SELECT r1.rental_day,
-  CAST(r1.total_rentals AS BIGINT) AS total_rentals,
-  CAST(r1.rental_difference AS BIGINT) AS rental_difference,
-  CAST(r1.total_revenue AS DECIMAL(22,2)) AS total_revenue,
-  CAST(coalesce(r1.max_paid_amount, 0) AS DECIMAL(12,2)) AS max_paid_amount,
-  CAST(coalesce(r1.min_paid_amount, 0) AS DECIMAL(12,2)) AS min_paid_amount,
-  CASE WHEN r2.c > 0 THEN CAST({rounded_ratio('r2.s', 'r2.c')} AS DECIMAL(12,2)) END AS avg_rental_duration,
-  CAST(r2.on_time AS BIGINT) AS returned_on_time,
-  CAST(r2.late AS BIGINT) AS late_returns,
-  CAST((r2.late * 100) // r2.total_rentals AS BIGINT) AS percentage_late_returns,
-  r3.most_rented_category, r3.total_rentals_per_cat,
-  r4.least_rented_category, r4.total_rentals_per_least_cat,
-  r5.most_rented_movie,
-  r6.city_with_most_customers,
-  r7.most_rented_rating, r7.rentals_per_rating,
-  CAST(r8.total AS BIGINT) AS total_customers,
-  CAST(r8.active AS BIGINT) AS total_active_customers,
-  CAST({rounded_ratio('r8.active', 'r8.total', 100)} AS DECIMAL(5,2)) AS active_customers_perc,
-  CAST(coalesce(r9.multi, 0) AS BIGINT) AS total_customers_renting_more_than_one_movie_per_day,
-  r10.best_staff_name,
-  CAST(r10.best_staff_rental_count AS BIGINT) AS best_staff_rental_count
-FROM r1
-LEFT JOIN r2 ON r2.rental_day = r1.rental_day
-LEFT JOIN r3 ON r3.rental_day = r2.rental_day
-LEFT JOIN r4 ON r4.rental_day = r3.rental_day
-LEFT JOIN r5 ON r5.rental_day = r4.rental_day
-LEFT JOIN r6 ON r6.rental_day = r5.rental_day
-LEFT JOIN r7 ON r7.rental_day = r6.rental_day
-LEFT JOIN r8 ON r8.rental_day = r7.rental_day
-LEFT JOIN r10 ON r10.rental_day = r8.rental_day
-LEFT JOIN r9 ON r9.rental_day = r10.rental_day"""
+SELECT revenue.rental_day,
+  CAST(revenue.total_rentals AS BIGINT) AS total_rentals,
+  CAST(revenue.rental_difference AS BIGINT) AS rental_difference,
+  CAST(revenue.total_revenue AS DECIMAL(22,2)) AS total_revenue,
+  CAST(coalesce(revenue.max_paid_amount, 0) AS DECIMAL(12,2)) AS max_paid_amount,
+  CAST(coalesce(revenue.min_paid_amount, 0) AS DECIMAL(12,2)) AS min_paid_amount,
+  CASE WHEN durations.c > 0 THEN CAST({rounded_ratio('durations.s', 'durations.c')} AS DECIMAL(12,2)) END AS avg_rental_duration,
+  CAST(durations.on_time AS BIGINT) AS returned_on_time,
+  CAST(durations.late AS BIGINT) AS late_returns,
+  CAST((durations.late * 100) // durations.total_rentals AS BIGINT) AS percentage_late_returns,
+  cat_top.most_rented_category, cat_top.total_rentals_per_cat,
+  cat_bottom.least_rented_category, cat_bottom.total_rentals_per_least_cat,
+  movie_top.most_rented_movie,
+  city_top.city_with_most_customers,
+  rating_top.most_rented_rating, rating_top.rentals_per_rating,
+  CAST(activity.total AS BIGINT) AS total_customers,
+  CAST(activity.active AS BIGINT) AS total_active_customers,
+  CAST({rounded_ratio('activity.active', 'activity.total', 100)} AS DECIMAL(5,2)) AS active_customers_perc,
+  CAST(coalesce(multi.multi, 0) AS BIGINT) AS total_customers_renting_more_than_one_movie_per_day,
+  staff_top.best_staff_name,
+  CAST(staff_top.best_staff_rental_count AS BIGINT) AS best_staff_rental_count
+FROM revenue
+LEFT JOIN durations ON durations.rental_day = revenue.rental_day
+LEFT JOIN cat_top ON cat_top.rental_day = durations.rental_day
+LEFT JOIN cat_bottom ON cat_bottom.rental_day = cat_top.rental_day
+LEFT JOIN movie_top ON movie_top.rental_day = cat_bottom.rental_day
+LEFT JOIN city_top ON city_top.rental_day = movie_top.rental_day
+LEFT JOIN rating_top ON rating_top.rental_day = city_top.rental_day
+LEFT JOIN activity ON activity.rental_day = rating_top.rental_day
+LEFT JOIN staff_top ON staff_top.rental_day = activity.rental_day
+LEFT JOIN multi ON multi.rental_day = staff_top.rental_day"""
 
 DAILY_REPORT_RANGE_SQL = f"""SELECT * FROM ({DAILY_REPORT_SQL})
 WHERE rental_day BETWEEN DATE '2025-03-01' AND DATE '2025-03-31'"""

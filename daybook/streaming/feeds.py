@@ -318,7 +318,7 @@ def stream_windowed_rentals_watermark(spark: SparkSession, source: str) -> DataF
     return spark.read.parquet(f"{base}/windows")
 
 
-# ---- reference SQL of the final states ----------------------------------------
+# ---- SQL statements of the final states ---------------------------------------
 
 STREAM_DAILY_RENTALS_SQL = """WITH cur AS (
   SELECT * FROM rental QUALIFY row_number() OVER (PARTITION BY rental_id ORDER BY last_update DESC) = 1

@@ -1,4 +1,4 @@
-"""Every query that has reference SQL agrees with it on the shared test tables.
+"""Every query that has an SQL statement of its result agrees with it on the shared test tables.
 
 The SQL states each result the plain way (row-by-row joins, ordinary
 windows); the Spark plans aggregate before joining, split hot keys and
@@ -72,6 +72,8 @@ CASES = {
     "rental_enriched": (feeds.rental_enriched, feeds.RENTAL_ENRICHED_SQL),
     "late_arrival_report": (feeds.late_arrival_report, feeds.LATE_ARRIVAL_REPORT_SQL),
     "stream_daily_payments": (streams.stream_daily_payments, streams.STREAM_DAILY_PAYMENTS_SQL),
+    "stream_daily_rentals": (streams.stream_daily_rentals, streams.STREAM_DAILY_RENTALS_SQL),
+    "stream_open_rentals_by_store": (streams.stream_open_rentals_by_store, streams.STREAM_OPEN_RENTALS_BY_STORE_SQL),
     "stream_rental_dedup": (streams.stream_rental_dedup, streams.STREAM_RENTAL_DEDUP_SQL),
     "rental_feed_stream_merge": (streams.rental_feed_stream_merge, streams.RENTAL_FEED_STREAM_MERGE_SQL),
 }
