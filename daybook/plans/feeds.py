@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -19,31 +20,57 @@ LATE_ARRIVAL_HOURS = 48.0
 # ---- current state ----------------------------------------------------------
 
 
-def merge_current_state(table: SnapshotTable, updates: DataFrame) -> int:
-    """Upsert feed rows into the current-state table keyed by ``rental_id``.
+class CurrentStateTable:
+    """The current version of every rental, stored in blocks of ``rental_id`` values.
 
-    The new state is the latest version per rental over the stored state and
-    the new rows, so an older version arriving later never replaces a newer
-    one and re-deliveries change nothing.  The merged state is checkpointed
-    before it is written, because it is computed from the snapshot it
-    replaces.  Returns the committed version.
+    The table is partitioned by ``id_block = rental_id div block``.  A merge
+    reads only the blocks its new rows touch, keeps the latest version per
+    rental over those blocks and the new rows, and rewrites just those blocks
+    (dynamic partition overwrite); untouched blocks are never read or
+    written.  Rental ids grow over time, so a feed's new rows touch few,
+    recent blocks.  A merge is idempotent: re-running it after a failure
+    writes the same blocks again.
     """
-    spark = table.spark
-    cols = [f.name for f in RENTAL.fields]
-    merged_input = updates.select(*cols)
-    if table.exists():
-        merged_input = table.read().select(*cols).unionByName(merged_input)
-    ensure_checkpoint_dir(spark)
-    state = latest_version(merged_input, "rental_id", "last_update").checkpoint(eager=True)
-    return table.replace(state, state.count())
+
+    def __init__(self, spark: SparkSession, path: str, block: int = 1_000_000):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.block = block
+        self.cols = [f.name for f in RENTAL.fields]
+
+    def read(self) -> DataFrame:
+        try:
+            return self.spark.read.parquet(self.path).select(*self.cols)
+        except AnalysisException:
+            return self.spark.createDataFrame([], RENTAL)
+
+    def merge(self, updates: DataFrame) -> None:
+        """Upsert feed rows: an older version arriving later never replaces a newer one."""
+        spark = self.spark
+        new = updates.select(*self.cols).withColumn("id_block", F.floor(F.col("rental_id") / self.block))
+        blocks = [r["id_block"] for r in new.select("id_block").distinct().collect()]  # touched blocks only
+        if not blocks:
+            return
+        try:
+            old = spark.read.parquet(self.path).filter(F.col("id_block").isin(blocks))
+            rows = old.select(*self.cols, "id_block").unionByName(new)
+        except AnalysisException:
+            rows = new
+        ensure_checkpoint_dir(spark)
+        # the merged blocks are materialised first: they are computed from the files they replace
+        merged = latest_version(rows, "rental_id", "last_update").checkpoint(eager=True)
+        (
+            merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            .partitionBy("id_block").parquet(self.path)
+        )
 
 
 def rental_current_state(spark: SparkSession, source) -> DataFrame:
     """Merge the rental feed into a fresh current-state table and return the stored rows."""
     d = data_of(spark, source)
-    table = SnapshotTable(spark, run_folder(spark, "rental_current_state") + "/rental_current")
-    merge_current_state(table, d.table("rental"))
-    return table.read().select(*[f.name for f in RENTAL.fields])
+    table = CurrentStateTable(spark, run_folder(spark, "rental_current_state") + "/rental_current")
+    table.merge(d.table("rental"))
+    return table.read()
 
 
 RENTAL_CURRENT_STATE_SQL = f"""WITH {CURRENT_RENTALS}

@@ -49,13 +49,16 @@ def test_uncommitted_snapshot_is_invisible(spark, scratch):
 
 
 def test_current_state_merge_keeps_newest_version(spark, scratch):
-    table = SnapshotTable(spark, f"{scratch}/state")
+    table = feeds.CurrentStateTable(spark, f"{scratch}/state", block=10)
     t1, t2 = dt.datetime(2024, 1, 1, 10), dt.datetime(2024, 1, 3, 10)
     open_v = (1, t1, 10, 5, None, 1, t1)
     closed_v = (1, t1, 10, 5, t2, 1, t2)
     other = (2, t1, 11, 6, None, None, t1)
+    far = (35, t1, 12, 7, None, 2, t1)  # another block, untouched by the second merge
     schema = SCHEMAS["rental"]
-    feeds.merge_current_state(table, spark.createDataFrame([closed_v, other], schema))
-    feeds.merge_current_state(table, spark.createDataFrame([open_v, other], schema))  # older version arrives late
-    got = sorted(tuple(r) for r in table.read().collect())
-    assert got == [closed_v, other]
+    table.merge(spark.createDataFrame([closed_v, other, far], schema))
+    table.merge(spark.createDataFrame([open_v, other], schema))  # an older version arrives late
+    assert sorted(tuple(r) for r in table.read().collect()) == [closed_v, other, far]
+    newer = (35, t1, 12, 7, t2, 2, t2)
+    table.merge(spark.createDataFrame([newer], schema))
+    assert sorted(tuple(r) for r in table.read().collect()) == [closed_v, other, newer]
