@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from daybook.functions import day_of, elapsed_micros
-from daybook.operators import latest_version
+from daybook.plans.feeds import CurrentStateTable
 from daybook.plans.store import SnapshotTable
 from daybook.session import run_folder
 from daybook.sources import SCHEMAS
@@ -251,26 +251,28 @@ def stream_open_rentals_by_store(spark: SparkSession, source: str) -> DataFrame:
 
 # ---- current-state merge ------------------------------------------------------
 
-_RENTAL_COLS = [f.name for f in SCHEMAS["rental"].fields]
-
-
 def run_rental_feed_merge(spark: SparkSession, feed: str, out: str, checkpoint: str,
                           max_files: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Upsert the rental feed into the current-state table at ``out``, keyed by ``rental_id``.
 
-    A streaming aggregation keeps each rental's latest version in the state
-    store; every micro-batch writes the rentals it changed as one change set,
-    and readers take the newest version per rental across change sets.
+    Each micro-batch is merged into the block-partitioned current-state
+    table (see ``CurrentStateTable``): only the id blocks the batch touches
+    are read and rewritten, and a version older than the stored one changes
+    nothing.  The merge is idempotent, so a replayed batch leaves the table
+    as it was.
     """
-    rows = feed_stream(spark, feed, "rental", max_files)
-    latest = latest_version(rows, "rental_id", "last_update")
-    return _start(latest, checkpoint, mode="update", batch_fn=_write_batch(out), available_now=available_now)
+    table = CurrentStateTable(spark, out)
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        table.merge(batch)
+
+    return _start(feed_stream(spark, feed, "rental", max_files), checkpoint, mode="append", batch_fn=merge,
+                  available_now=available_now)
 
 
 def read_current_state(spark: SparkSession, out: str) -> DataFrame:
-    """The newest version per rental across all change sets."""
-    changes = _read_batches(spark, out, SCHEMAS["rental"]).select(*_RENTAL_COLS)
-    return latest_version(changes, "rental_id", "last_update")
+    """The current-state table: the newest version of every rental."""
+    return CurrentStateTable(spark, out).read()
 
 
 def rental_feed_stream_merge(spark: SparkSession, source: str) -> DataFrame:
