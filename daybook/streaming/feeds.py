@@ -9,7 +9,9 @@ restarted without losing or double-counting rows.  Sinks:
   micro-batch's files visible exactly once;
 * running totals are written as per-batch change sets (``batch=<id>``
   folders rewritten whole on a replay) and summed when read;
-* small complete results are written as a snapshot per batch.
+* small complete results are written as a snapshot per batch;
+* the current-state merge upserts each micro-batch into a table partitioned
+  by blocks of rental ids, rewriting only the blocks the batch touches.
 
 ``run_*`` functions start a query and return it; the ``stream_*`` query
 functions run the whole available feed once (``availableNow``) into a fresh
