@@ -52,3 +52,21 @@ def test_incremental_report_with_a_stop_between_files(spark, sf001, tmp_path):
             shutil.copyfile(f, feed / f.name)
     incremental.run_incremental_report(spark, str(feed), sf001, root, ck, max_files=3).awaitTermination()
     assert spark_rows(incremental.read_report(spark, root)) == spark_rows(report.daily_report(spark, sf001))
+
+
+def test_replaying_a_batch_changes_nothing(spark, sf001, tmp_path):
+    from pyspark.sql import functions as F
+
+    from daybook.sources import SCHEMAS, load_table
+
+    rental = load_table(spark, sf001, "rental")
+    payment = load_table(spark, sf001, "payment")
+    tagged = rental.select(F.lit("rental").alias("feed"), *[F.col(c).alias(f"r_{c}") for c in rental.columns]) \
+        .unionByName(payment.select(F.lit("payment").alias("feed"),
+                                    *[F.col(c).alias(f"p_{c}") for c in payment.columns]), allowMissingColumns=True)
+    job = incremental.IncrementalReport(spark, str(tmp_path / "store"), sf001)
+    job.apply(tagged, 0)
+    job.apply(tagged, 0)  # the same micro-batch again, as after a failure before its commit was recorded
+    want = spark_rows(report.daily_report(spark, sf001))
+    assert spark_rows(incremental.read_report(spark, str(tmp_path / "store"))) == want
+    assert set(SCHEMAS) >= {"rental", "payment"}
