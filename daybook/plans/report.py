@@ -53,7 +53,7 @@ REPORT_KEY = "rental_day"
 def report_stages(spark: SparkSession, source) -> tuple[DataFrame, list[DataFrame]]:
     """The revenue stage and the nine later stages, in the order the report chains them.
 
-    The rental facts are checkpointed once and every stage reads them, so the
+    The rental facts are written once and every stage reads them, so the
     rental feed is reduced to current versions and joined to payments and
     copies a single time for the whole report.
     """
