@@ -49,7 +49,8 @@ _PAYMENT_COLS = [f.name for f in SCHEMAS["payment"].fields]
 
 ID_BLOCK = 1_000_000
 
-__all__ = ["IncrementalReport", "daily_report_incremental", "read_report", "run_incremental_report"]
+__all__ = ["IncrementalReport", "daily_report_incremental", "read_report", "report_differences", "report_drift",
+           "run_incremental_report"]
 
 
 def _tagged_feeds(spark: SparkSession, feed: str, max_files: int | None) -> DataFrame:
@@ -185,3 +186,37 @@ def daily_report_incremental(spark: SparkSession, source: str) -> DataFrame:
     base = run_folder(spark, "daily_report_incremental")
     run_incremental_report(spark, source, source, base, f"{base}/checkpoint", max_files=1).awaitTermination()
     return read_report(spark, base)
+
+
+def report_differences(stored: DataFrame, rebuilt: DataFrame) -> DataFrame:
+    """Days whose stored report row differs from the rebuilt one, with the names of the differing columns.
+
+    A day present on one side only is listed with ``presence`` 'stored_only'
+    or 'rebuilt_only' and no column names; NULLs compare equal to NULLs.
+    """
+    cols = [f.name for f in REPORT_SCHEMA.fields if f.name != REPORT_KEY]
+    s = stored.select(REPORT_KEY, *[F.col(c).alias(f"s_{c}") for c in cols], F.lit(True).alias("_in_s"))
+    r = rebuilt.select(REPORT_KEY, *[F.col(c).alias(f"r_{c}") for c in cols], F.lit(True).alias("_in_r"))
+    j = s.join(r, REPORT_KEY, "full")
+    changed = F.filter(
+        F.array(*[F.when(~F.col(f"s_{c}").eqNullSafe(F.col(f"r_{c}")), F.lit(c)) for c in cols]),
+        lambda x: x.isNotNull(),
+    )
+    presence = (
+        F.when(F.col("_in_s").isNull(), F.lit("rebuilt_only"))
+        .when(F.col("_in_r").isNull(), F.lit("stored_only"))
+        .otherwise(F.lit("both"))
+    )
+    both = F.col("_in_s").isNotNull() & F.col("_in_r").isNotNull()
+    changed = F.when(both, changed).otherwise(F.array().cast("array<string>"))
+    out = j.select(REPORT_KEY, presence.alias("presence"), changed.alias("changed_columns"))
+    return out.filter((F.col("presence") != "both") | (F.size("changed_columns") > 0))
+
+
+def report_drift(spark: SparkSession, source: str) -> DataFrame:
+    """Maintain the report incrementally over a folder's feeds and list where it differs from a full rebuild.
+
+    An empty result means the incremental path and the full rebuild agree.
+    """
+    stored = daily_report_incremental(spark, source)
+    return report_differences(stored, daily_report(spark, source))

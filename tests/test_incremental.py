@@ -2,6 +2,8 @@
 
 import shutil
 
+from pyspark.sql import functions as F
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -69,3 +71,17 @@ def test_replaying_a_batch_changes_nothing(spark, sf001, tmp_path):
     job.apply(tagged, 0)  # the same micro-batch again, as after a failure before its commit was recorded
     want = spark_rows(report.daily_report(spark, sf001))
     assert spark_rows(incremental.read_report(spark, str(tmp_path / "store"))) == want
+
+
+def test_report_differences_names_changed_columns(spark):
+    import fixtures
+
+    full = report.daily_report(spark, fixtures.build(spark))
+    changed = full.withColumn(
+        "late_returns",
+        F.when(F.col("rental_day") == F.lit("2024-01-06").cast("date"), F.lit(9)).otherwise(F.col("late_returns")),
+    ).filter(F.col("rental_day") != F.lit("2024-01-02").cast("date"))
+    rows = {r["rental_day"].isoformat(): (r["presence"], list(r["changed_columns"]))
+            for r in incremental.report_differences(changed, full).collect()}
+    assert rows == {"2024-01-06": ("both", ["late_returns"]), "2024-01-02": ("rebuilt_only", [])}
+    assert incremental.report_differences(full, full).count() == 0
