@@ -73,3 +73,33 @@ def test_skew_aware_lookup_equals_plain_join(spark, how):
     got = rows(skew_aware_lookup(facts, lookup, "k", how))
     want = rows(facts.join(lookup, "k", how))
     assert got == want
+
+
+def test_rental_gaps_when_one_customer_spans_many_partitions(spark):
+    import datetime as dt
+
+    import fixtures
+    from daybook.plans import customers
+
+    rng = random.Random(11)
+    # made-up rentals: customer 1 holds most of them, so range partitions split it
+    rows = []
+    for i in range(1, 400):
+        cust = 1 if i % 5 else rng.choice([2, 3])
+        start = dt.datetime(2024, 1, 1) + dt.timedelta(minutes=rng.randint(0, 600_000))
+        rows.append((i, start.isoformat(sep=" "), None, 10, cust, 1))
+    src = fixtures.build(spark, rentals=rows)
+    old = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "16")
+    try:
+        got = {r["customer_id"]: (r["rentals"], round(r["mean_gap_days"], 9), round(r["max_gap_days"], 9))
+               for r in customers.customer_rental_intervals(spark, src).collect()}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", old)
+    want = {}
+    for cust in {r[4] for r in rows}:
+        times = sorted((dt.datetime.fromisoformat(r[1]), r[0]) for r in rows if r[4] == cust)
+        gaps = [(b[0] - a[0]).total_seconds() / 86400 for a, b in zip(times, times[1:])]
+        if len(times) >= 2:
+            want[cust] = (len(times), round(sum(gaps) / len(gaps), 9), round(max(gaps), 9))
+    assert got == want
