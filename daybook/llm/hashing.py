@@ -50,20 +50,32 @@ class _Powers:
         return cls.up, cls.down
 
 
+def _word_places(texts: list[bytes], values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The bytes' values, where words start and end, and the bounds of each text's words."""
+    worth = values[np.frombuffer(b"\n".join([b"", *texts, b""]), np.uint8)]
+    edge = np.diff((worth != 0).view(np.int8))
+    starts, ends = np.flatnonzero(edge == 1) + 1, np.flatnonzero(edge == -1) + 1
+    stops = np.cumsum([len(t) + 1 for t in texts]) + 1
+    return worth, starts, ends, np.concatenate([[0], np.searchsorted(starts, stops)]).astype(np.int64)
+
+
 def word_hashes(texts: list[bytes], values: np.ndarray = SPACED) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words in order, and where each text's words begin (one more entry than texts)."""
-    data = np.frombuffer(b"\n".join([*texts, b""]), np.uint8)
-    worth = values[data]
-    inside = worth != 0
-    edge = np.diff(inside.view(np.int8), prepend=np.int8(0))
-    starts = np.flatnonzero(edge == 1)
-    ends = np.cumsum([len(t) + 1 for t in texts])
-    bounds = np.concatenate([[0], np.searchsorted(starts, ends)]).astype(np.int64)
-    if not len(starts):
-        return np.zeros(0, np.uint64), bounds
-    up, down = _Powers.get(len(data))
+    (hashes,), bounds = word_part_hashes(texts, values, [None])
+    return hashes, bounds
+
+
+def word_part_hashes(
+    texts: list[bytes], values: np.ndarray, sizes: list[int | None]
+) -> tuple[list[np.ndarray], np.ndarray]:
+    """For each size, hashes of every word's first ``size`` bytes (None: the whole word), and bounds as above."""
+    worth, starts, ends, bounds = _word_places(texts, values)
+    up, down = _Powers.get(len(worth))
+    sums = np.cumsum(worth * up[: len(worth)])
     # a word's sum is scaled back by its place, so that equal words have equal hashes
-    return mix(np.add.reduceat(worth * up[: len(data)], starts) * down[starts]), bounds
+    before, scale = sums[starts - 1], down[starts]
+    stops = [ends if size is None else np.minimum(starts + size, ends) for size in sizes]
+    return [mix((sums[stop - 1] - before) * scale) for stop in stops], bounds
 
 
 def shingle_hashes(words: np.ndarray, bounds: np.ndarray, width: int, short: bool) -> tuple[np.ndarray, np.ndarray]:
