@@ -12,6 +12,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from daybook.llm.components import stored
+from daybook.session import run_folder
+
 #: Cuts behind a line break, and behind the space that follows a sentence; the parts join to the same text.
 LINE_END = r"(?<=\n)|(?<=[.!?] )"
 
@@ -26,24 +29,15 @@ def _lines(text: Column) -> Column:
 
 
 def _windows(documents: DataFrame, window: int, min_chars: int) -> DataFrame:
-    """(doc_id, row, position, hash_1, hash_2) of every window; blank lines stand in none."""
-    lines = documents.select(
-        "doc_id", "row",
-        F.filter(
-            F.transform(_lines(F.col("text")), lambda line, n: F.struct(n.alias("n"), F.trim(F.translate(line, "\r\n\t", "   ")).alias("line"))),
-            lambda x: x.line != "",
-        ).alias("lines"),
-    )
-    hashed = lines.where(F.size("lines") >= window).select(
-        "doc_id", "row",
-        F.transform("lines", lambda x: F.struct(
-            x.n.alias("n"), F.length(x.line).alias("size"),
-            F.xxhash64(x.line).alias("a"), F.xxhash64(F.lit(1), x.line).alias("b"),
-        )).alias("lines"),
-    )
-    at = [F.element_at("lines", F.col("first") + n) for n in range(window)]
+    """(doc_id, row, position, last, hash_1, hash_2) of every window; blank lines stand in none."""
+    trimmed = F.transform(_lines(F.col("text")), lambda line, n: F.struct(n.alias("n"), F.btrim(line, F.lit(" \t\r\n")).alias("line")))
+    hashed = documents.select("doc_id", "row", F.transform(F.filter(trimmed, lambda x: x.line != ""), lambda x: F.struct(
+        x.n.alias("n"), F.length(x.line).alias("size"), F.xxhash64(x.line).alias("a"), F.xxhash64(F.lit(1), x.line).alias("b"),
+    )).alias("lines"))
+    count = F.greatest(F.size("lines") - (window - 1), F.lit(0))
+    at = [F.col(f"at.{n}") for n in range(window)]
     return (
-        hashed.select("doc_id", "row", "lines", F.explode(F.sequence(F.lit(1), F.size("lines") - window + 1)).alias("first"))
+        hashed.select("doc_id", "row", F.explode(F.arrays_zip(*(F.slice("lines", n + 1, count).alias(str(n)) for n in range(window)))).alias("at"))
         .where(sum((x["size"] for x in at[1:]), at[0]["size"]) >= min_chars)
         .select(
             "doc_id", "row", at[0]["n"].alias("position"), at[-1]["n"].alias("last"),
@@ -52,7 +46,7 @@ def _windows(documents: DataFrame, window: int, min_chars: int) -> DataFrame:
     )
 
 
-def remove_repeated_lines(documents: DataFrame, window: int = WINDOW, min_chars: int = MIN_CHARS) -> DataFrame:
+def remove_repeated_lines(documents: DataFrame, folder: str, window: int = WINDOW, min_chars: int = MIN_CHARS) -> DataFrame:
     """``documents`` without the lines of windows that occur earlier in the corpus.
 
     The occurrence with the smallest ``doc_id``, then the smallest position,
@@ -61,17 +55,18 @@ def remove_repeated_lines(documents: DataFrame, window: int = WINDOW, min_chars:
     fewer than ``window`` lines are never touched.  All columns are kept and
     ``n_chars``, where there is one, is counted anew for changed texts.  Rows
     with one ``doc_id`` are told apart by their text; rows equal in both count
-    as one occurrence.
+    as one occurrence.  ``folder`` takes intermediate results and must be
+    shared by all executors.
     """
     keys = documents.select("doc_id", F.xxhash64("text").alias("row"), "text")
-    windows = _windows(keys, window, min_chars)
+    windows = stored(_windows(keys, window, min_chars), f"{folder}/windows")
+    # most windows occur once; a count by one hash turns them away
+    repeated = windows.groupBy("hash_1").agg(F.count("*").alias("n")).where("n > 1").select("hash_1")
+    windows = stored(windows.join(repeated, "hash_1", "left_semi"), f"{folder}/repeated")
     place = F.struct("doc_id", "row", "position")
-    repeated = (
-        windows.groupBy("hash_1", "hash_2").agg(F.min(place).alias("earliest"), F.max(place).alias("latest"))
-        .where("earliest != latest").drop("latest")
-    )
+    earliest = windows.groupBy("hash_1", "hash_2").agg(F.min(place).alias("earliest"))
     marked = (
-        windows.join(repeated, ["hash_1", "hash_2"]).where(place != F.col("earliest"))
+        windows.join(earliest, ["hash_1", "hash_2"]).where(place != F.col("earliest"))
         .groupBy("doc_id", "row").agg(F.collect_set(F.struct("position", "last")).alias("spans"))
     )
     # spans of a document merge into the set of its covered positions
@@ -95,4 +90,4 @@ def remove_repeated_lines(documents: DataFrame, window: int = WINDOW, min_chars:
 
 def document_lines(spark: SparkSession, source: str) -> DataFrame:
     """The ``documents`` table under ``source`` without repeated passages."""
-    return remove_repeated_lines(spark.read.parquet(f"{source}/documents.parquet"))
+    return remove_repeated_lines(spark.read.parquet(f"{source}/documents.parquet"), run_folder(spark, "line-dedup"))
