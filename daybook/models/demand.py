@@ -22,7 +22,6 @@ from daybook.plans.model import data_of
 
 CUTOFF = "2025-12-04"
 LAST_DAY = "2025-12-31"
-TRAIN_DAYS = 364
 EPOCH = "2024-01-01"
 
 
@@ -40,15 +39,18 @@ def _design(days: DataFrame) -> DataFrame:
     )
 
 
-def daily_demand_forecast(spark: SparkSession, source, cutoff: str = CUTOFF, last_day: str = LAST_DAY,
-                          train_days: int = TRAIN_DAYS) -> DataFrame:
-    """Forecast of current rentals for each day from ``cutoff`` to ``last_day``, never below 0."""
-    first = dt.date.fromisoformat(cutoff) - dt.timedelta(days=train_days)
+def daily_demand_forecast(spark: SparkSession, source, cutoff: str = CUTOFF, last_day: str = LAST_DAY) -> DataFrame:
+    """Forecast of current rentals for each day from ``cutoff`` to ``last_day``, never below 0.
+
+    It learns from every day between the first rental and the cutoff.
+    """
+    history = daily_rentals(spark, source)
     before = dt.date.fromisoformat(cutoff) - dt.timedelta(days=1)
+    first = history.agg(F.min("day")).first()[0] or before
     # calendar days of the training window, zero-filled: a day without rentals counts 0
     train = (
         calendar(spark, first.isoformat(), before.isoformat(), "day")
-        .join(daily_rentals(spark, source), "day", "left")
+        .join(history, "day", "left")
         .withColumn("actual", F.coalesce("actual", F.lit(0.0)))
     )
     horizon = calendar(spark, cutoff, last_day, "day")

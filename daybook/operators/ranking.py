@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from daybook.session import run_folder
+
 
 def _winner(order_key: Column, label: str) -> Column:
     return F.min(
@@ -89,17 +91,17 @@ def global_positions(df: DataFrame, order: Sequence[Column], out: str = "positio
     """Number every row 1..N in ``order`` without gathering the rows into one task.
 
     The frame is range-partitioned on ``order`` (partition ``i`` holds keys
-    before partition ``i + 1``), numbered within each partition, and each
+    before partition ``i + 1``) and written once with its partition numbers,
+    since a second run may sample other boundaries.  Rows are numbered within each partition, and each
     partition's first number is offset by the row counts of the partitions
     before it.  Only the per-partition counts (one row per partition) meet in
     a small window.  ``order`` must be a total order (end it with a unique
     column) for the numbering to be deterministic.
     """
     n = partitions or df.sparkSession.conf.get("spark.sql.shuffle.partitions")
-    ranged = (
-        df.repartitionByRange(int(n), *order)
-        .withColumn("_pid", F.spark_partition_id())
-    )
+    folder = run_folder(df.sparkSession, "positions")
+    df.repartitionByRange(int(n), *order).withColumn("_pid", F.spark_partition_id()).write.parquet(folder)
+    ranged = df.sparkSession.read.parquet(folder)
     local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_pid").orderBy(*order)))
     sizes = local.groupBy("_pid").agg(F.count(F.lit(1)).alias("_size"))
     offsets = sizes.select(

@@ -31,7 +31,7 @@ whole at each micro-batch.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -53,6 +53,12 @@ __all__ = ["IncrementalReport", "daily_report_incremental", "read_report", "repo
            "run_incremental_report"]
 
 
+def _on_days(column: str, days: list) -> Column:
+    """Whether ``column`` is one of ``days``; a NULL day matches a NULL and never makes the answer NULL."""
+    known = F.coalesce(F.col(column).isin([d for d in days if d is not None]), F.lit(False))
+    return known | F.col(column).isNull() if None in days else known
+
+
 def _tagged_feeds(spark: SparkSession, feed: str, max_files: int | None) -> DataFrame:
     rentals = feed_stream(spark, feed, "rental", max_files).select(
         F.lit("rental").alias("feed"), *[F.col(c).alias(f"r_{c}") for c in _RENTAL_COLS]
@@ -139,7 +145,7 @@ class IncrementalReport:
         # the history is partitioned by rental day, so this reads only the affected days' files
         try:
             on_days = (
-                spark.read.parquet(self.rental_history).filter(F.col("rental_day").isin(day_list))
+                spark.read.parquet(self.rental_history).filter(_on_days("rental_day", day_list))
                 .select("rental_id").distinct()
             )
         except AnalysisException:
@@ -151,10 +157,10 @@ class IncrementalReport:
         dims = read_sources(spark, self.dims)
         frames = {name: dims.table(name) for name in SCHEMAS if name not in ("rental", "payment")}
         frames.update(rental=versions, payment=pays)
-        fresh = daily_report(spark, FrameSources(frames)).filter(F.col(REPORT_KEY).isin(day_list))
+        fresh = daily_report(spark, FrameSources(frames)).filter(_on_days(REPORT_KEY, day_list))
         table = report_table(spark, self.root)
         if table.exists():
-            kept = read_report(spark, self.root).filter(~F.col(REPORT_KEY).isin(day_list))
+            kept = read_report(spark, self.root).filter(~_on_days(REPORT_KEY, day_list))
             merged = kept.unionByName(fresh)
         else:
             merged = fresh

@@ -61,9 +61,18 @@ class SnapshotTable:
             raise FileNotFoundError(f"no committed snapshot under {self.path}")
         return self.spark.read.parquet(self.snapshot_path(v))
 
+    def _is_taken(self, version: int) -> bool:
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.snapshot_path(version))
+        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()).exists(path)
+
     def replace(self, df: DataFrame, rows: int) -> int:
-        """Write ``df`` as the next snapshot and commit it; returns the new version."""
+        """Write ``df`` as the next snapshot and commit it; returns the new version.
+
+        Numbers of snapshots that an interrupted run left uncommitted are passed over.
+        """
         version = (self.current_version() or 0) + 1
+        while self._is_taken(version):
+            version += 1
         df.write.mode("errorifexists").parquet(self.snapshot_path(version))
         entry = self.spark.createDataFrame(
             [(version, dt.datetime.now(), rows)], schema=_MANIFEST_SCHEMA

@@ -34,11 +34,15 @@ from daybook.streaming.state import version_changes, version_history
 
 
 def feed_stream(spark: SparkSession, folder: str, table: str, max_files: int | None = None) -> DataFrame:
-    """The Parquet files ``<table>*.parquet`` under ``folder`` as a stream, with the declared schema."""
-    reader = spark.readStream.schema(SCHEMAS[table]).option("pathGlobFilter", f"{table}*.parquet")
+    """A table under ``folder`` as a stream, with the declared schema.
+
+    The table is one file ``<table>.parquet``, a folder of part files of that
+    name, or numbered arrival files ``<table>-<n>.parquet``.
+    """
+    reader = spark.readStream.schema(SCHEMAS[table])
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder}/{{{table}.parquet,{table}-*.parquet}}")
 
 
 def _start(df: DataFrame, checkpoint: str, *, mode: str, batch_fn=None, path: str | None = None,

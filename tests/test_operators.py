@@ -103,3 +103,12 @@ def test_rental_gaps_when_one_customer_spans_many_partitions(spark):
         if len(times) >= 2:
             want[cust] = (len(times), round(sum(gaps) / len(gaps), 9), round(max(gaps), 9))
     assert got == want
+
+
+def test_global_positions_of_many_rows(spark):
+    rows = spark.range(400_000).select((F.col("id") * 7919 % 400_009).alias("v"), "id")
+    pos = global_positions(rows, [F.col("v"), F.col("id")], out="p", partitions=7)
+    by_value = rows.orderBy("v", "id").toPandas()
+    got = pos.orderBy("p").toPandas()
+    assert got["p"].tolist() == list(range(1, 400_001))
+    assert got["id"].tolist() == by_value["id"].tolist()

@@ -62,3 +62,11 @@ def test_current_state_merge_keeps_newest_version(spark, scratch):
     newer = (35, t1, 12, 7, t2, 2, t2)
     table.merge(spark.createDataFrame([newer], schema))
     assert sorted(tuple(r) for r in table.read().collect()) == [closed_v, other, newer]
+
+
+def test_an_uncommitted_snapshot_does_not_block_the_next_run(spark, scratch):
+    table = SnapshotTable(spark, scratch)
+    table.replace(spark.range(3), 3)
+    spark.range(9).write.parquet(table.snapshot_path(2))  # as a run leaves it that dies before its commit
+    table.replace(spark.range(5), 5)
+    assert table.read().count() == 5

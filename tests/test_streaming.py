@@ -145,3 +145,10 @@ def test_compaction_keeps_totals_and_later_batches_add_on(spark, sf001, tmp_path
     want = spark_rows(d.rentals.groupBy("rental_day").agg(
         F.count(F.lit(1)).alias("rentals"), F.count("return_date").alias("returned")))
     assert spark_rows(streams.read_daily_rentals(spark, out)) == want
+
+
+def test_a_table_stored_as_a_folder_of_part_files(spark, sf001, tmp_path):
+    source = tmp_path / "parts"
+    load_table(spark, sf001, "rental").repartition(3).write.parquet(str(source / "rental.parquet"))
+    got = spark_rows(streams.stream_daily_rentals(spark, str(source)))
+    assert got and got == spark_rows(streams.stream_daily_rentals(spark, sf001))
