@@ -72,7 +72,7 @@ def fit(documents: list[np.ndarray], labels: np.ndarray, factors: int = 8, steps
     with_term = np.bincount(flat, minlength=1 << HASH_BITS).astype(float)
     both = np.bincount(flat, weights=labels[owner], minlength=1 << HASH_BITS)
     spread = with_term * (n - with_term) * positive * (n - positive)
-    chi2 = np.divide(n * (n * both - with_term * positive) ** 2, spread, out=np.zeros_like(both), where=spread > 0)
+    chi2 = np.divide(n * (n * both - with_term * positive) ** 2, spread, out=np.zeros_like(spread), where=spread > 0)
     terms = np.argsort(-chi2, kind="stable")[:MAX_TERMS]
     terms = np.sort(terms[chi2[terms] >= MIN_CHI2])
     m = len(terms)
