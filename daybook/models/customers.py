@@ -93,7 +93,12 @@ def _churn_frame(d: RentalData, at: str, horizon_days: int) -> DataFrame:
     """
     t = _ts(at)
     end = t + F.make_dt_interval(F.lit(horizon_days))
-    r = d.facts.select("customer_id", "rental_date", "paid_total", "return_date")
+    # only what was paid by then is known at ``at``
+    paid = (
+        d.payments.filter((F.col("payment_date") < t) & F.col("rental_id").isNotNull())
+        .groupBy("rental_id").agg(F.sum("amount").alias("paid_total"))
+    )
+    r = d.rentals.join(paid, "rental_id", "left").select("customer_id", "rental_date", "paid_total")
     before = r.filter(F.col("rental_date") < t).groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("rentals"),
         F.max("rental_date").alias("last_rental"),

@@ -1,19 +1,15 @@
 """Reusable DataFrame operators behind the report and the analytics jobs."""
 
-from daybook.operators.joins import broadcast_if_bounded, chain_left_join, skew_aware_lookup
+from daybook.operators.joins import chain_left_join, skew_aware_lookup
 from daybook.operators.ranking import (
-    bottom_per_group,
     competition_rank,
     first_k_per_group,
     label_extremes,
-    top_per_group,
 )
 from daybook.operators.series import calendar, count_entities_over, previous_present
 from daybook.operators.versions import distinct_by, latest_version
 
 __all__ = [
-    "bottom_per_group",
-    "broadcast_if_bounded",
     "calendar",
     "chain_left_join",
     "competition_rank",
@@ -24,5 +20,4 @@ __all__ = [
     "latest_version",
     "previous_present",
     "skew_aware_lookup",
-    "top_per_group",
 ]

@@ -1,28 +1,12 @@
-"""Join helpers: the report's chained left join and a size-checked broadcast."""
+"""Join helpers: the report's chained left join and a lookup that spreads hot keys."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A dimension is broadcast only when at most this many rows were counted.
-DEFAULT_BROADCAST_ROWS = 2_000_000
-
-
-def broadcast_if_bounded(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only after a bounded count shows it has at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows.  Beyond the bound the
-    frame is returned unchanged and Spark's own planner (sort-merge join, or
-    adaptive execution's runtime broadcast) decides.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def chain_left_join(first: DataFrame, stages: Sequence[DataFrame], key: str) -> DataFrame:
     """Left-join ``stages`` one after another, each on the previous stage's ``key``.
 
@@ -43,29 +27,31 @@ def chain_left_join(first: DataFrame, stages: Sequence[DataFrame], key: str) ->
 
 
 def skew_aware_lookup(facts: DataFrame, lookup: DataFrame, key: str, how: str = "left",
-                      hot_share: float = 0.01) -> DataFrame:
-    """Join ``facts`` to a ``lookup`` with one row per ``key``, splitting hot keys off first.
-
-    A key holding more than ``hot_share`` of the facts' rows would make one
-    oversized join partition.  Such keys (at most ``1 / hot_share`` of them,
-    found with one map-side combined count) are joined against their lookup
-    rows by broadcast; every other key takes the ordinary shuffle join.  The
-    result equals ``facts.join(lookup, key, how)`` for ``how`` in
+                      keys: DataFrame | None = None, hot_share: float = 0.01) -> DataFrame:
+    """Join ``facts`` to a ``lookup`` with one row per ``key``, without one task per hot key.
+
+    Keys with more than ``hot_share`` of the rows (at most ``1 / hot_share``
+    of them) get their lookup rows by broadcast; all others by a shuffle, in
+    which rows that need nothing from it (hot or NULL keys) are spread by a
+    hash of the whole row.  ``keys`` is a cheaper frame to count the keys in,
+    such as the table that ``facts`` derive from; it decides the plan only.
+    The result equals ``facts.join(lookup, key, how)`` for ``how`` in
     ``"left"`` and ``"inner"``.
     """
-    counts = facts.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    total = F.sum("_n").over(Window.partitionBy())
-    hot = (
-        counts.filter(F.col(key).isNotNull())
-        .withColumn("_share", F.col("_n") / total)
-        .filter(F.col("_share") > hot_share)
-        .select(key)
+    keys = (facts if keys is None else keys).select(key)
+    many = keys.count() * hot_share
+    hot = [r[key] for r in keys.groupBy(key).count().filter((F.col("count") > many) & F.col(key).isNotNull()).collect()]
+    is_hot = F.col(key).isin(hot)
+    found = [c for c in lookup.columns if c != key]
+    few = lookup.filter(is_hot).select(F.col(key).alias("_hot"), F.struct(F.lit(True), *found).alias("_hot_row"))
+    rest = lookup.filter(~is_hot).select(F.col(key).cast("string").alias("_rest"), F.struct(F.lit(True), *found).alias("_rest_row"))
+    spread = F.concat(F.lit("row "), F.xxhash64(*facts.columns).cast("string"))
+    joined = (
+        facts.withColumn("_key", F.when(is_hot | F.col(key).isNull(), spread).otherwise(F.col(key).cast("string")))
+        .join(F.broadcast(few), F.col(key) == F.col("_hot"), "left")
+        .join(rest, F.col("_key") == F.col("_rest"), "left")
+        .withColumn("_row", F.coalesce("_hot_row", "_rest_row"))
     )
-    hot_keys = [r[key] for r in hot.collect()]  # at most 1 / hot_share keys
-    if not hot_keys:
-        return facts.join(lookup, key, how)
-    is_hot = F.col(key).isin(hot_keys)
-    hot_rows = lookup.filter(is_hot)  # one row per hot key
-    joined_hot = facts.filter(is_hot).join(F.broadcast(hot_rows), key, how)
-    joined_cold = facts.filter(~is_hot | F.col(key).isNull()).join(lookup.filter(~is_hot), key, how)
-    return joined_hot.unionByName(joined_cold)
+    if how == "inner":
+        joined = joined.filter(F.col("_row").isNotNull())
+    return joined.select(key, *[c for c in facts.columns if c != key], *[F.col("_row")[c].alias(c) for c in found])

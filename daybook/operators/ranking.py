@@ -57,18 +57,6 @@ def label_extremes(
     return out.select(*cols)
 
 
-def top_per_group(counts: DataFrame, group: Sequence[str], label: str, count: str,
-                  label_as: str, count_as: str) -> DataFrame:
-    """Most frequent label of each group with its count (ties: label ascending, NULL last)."""
-    return label_extremes(counts, group, label, count, top=(label_as, count_as))
-
-
-def bottom_per_group(counts: DataFrame, group: Sequence[str], label: str, count: str,
-                     label_as: str, count_as: str) -> DataFrame:
-    """Least frequent label of each group with its count (ties: label ascending, NULL last)."""
-    return label_extremes(counts, group, label, count, bottom=(label_as, count_as))
-
-
 def first_k_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Column], k: int,
                       place: str = "place") -> DataFrame:
     """The first ``k`` rows of each group in ``order``, numbered 1..k in column ``place``.

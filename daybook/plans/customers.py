@@ -329,7 +329,7 @@ def overdue_open_rentals(spark: SparkSession, source, cutoff: str = REFERENCE_TI
     )
     emails = d.table("renter").select("customer_id", "email")
     # the walk-in account can hold a large share of open rentals: split it off before the lookup
-    return skew_aware_lookup(open_, emails, "customer_id").select(
+    return skew_aware_lookup(open_, emails, "customer_id", keys=d.table("rental")).select(
         "rental_id", "customer_id", "email", "rental_date", "days_overdue"
     )
 

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from daybook.functions import day_of, display_name, hours_between
 from daybook.operators import latest_version, skew_aware_lookup
 from daybook.plans.model import data_of
 from daybook.plans.stages_sql import CURRENT_RENTALS, DISTINCT_PAYMENTS
 from daybook.plans.store import SnapshotTable
-from daybook.session import ensure_checkpoint_dir, run_folder
+from daybook.session import path_exists, run_folder
 from daybook.sources.schemas import RENTAL
 
 LATE_ARRIVAL_HOURS = 48.0
@@ -23,13 +25,12 @@ LATE_ARRIVAL_HOURS = 48.0
 class CurrentStateTable:
     """The current version of every rental, stored in blocks of ``rental_id`` values.
 
-    The table is partitioned by ``id_block = rental_id div block``.  A merge
-    reads only the blocks its new rows touch, keeps the latest version per
-    rental over those blocks and the new rows, and rewrites just those blocks
-    (dynamic partition overwrite); untouched blocks are never read or
-    written.  Rental ids grow over time, so a feed's new rows touch few,
-    recent blocks.  A merge is idempotent: re-running it after a failure
-    writes the same blocks again.
+    A rental belongs to block ``rental_id div block``.  A merge reads the
+    blocks its new rows touch, keeps the latest version per rental, and writes
+    each of these blocks anew, as one file beside the old one.  One entry in
+    ``commits`` then makes the new blocks count, all at once; until then
+    readers see the old ones.  So a merge may stop at any point and be run
+    again.  Rental ids grow over time, so new rows touch few, recent blocks.
     """
 
     def __init__(self, spark: SparkSession, path: str, block: int = 1_000_000):
@@ -38,31 +39,53 @@ class CurrentStateTable:
         self.block = block
         self.cols = [f.name for f in RENTAL.fields]
 
+    def _with_block(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("id_block", F.coalesce(F.floor(F.col("rental_id") / self.block), F.lit(-1)))
+
+    def _blocks(self) -> DataFrame:
+        """(id_block, place, merge): every merge that wrote a block, with its place in the order of merges."""
+        schema = "id_block long, place long, merge string"
+        if not path_exists(self.spark, f"{self.path}/commits"):
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(f"{self.path}/commits")
+
+    def _rows(self, touched: DataFrame | None = None) -> DataFrame:
+        """The stored rows, or those in the blocks of ``touched`` (id_block)."""
+        if not path_exists(self.spark, f"{self.path}/blocks"):
+            return self._with_block(self.spark.createDataFrame([], RENTAL))
+        schema = T.StructType([*RENTAL.fields, T.StructField("merge", T.StringType()), T.StructField("id_block", T.LongType())])
+        rows = self.spark.read.schema(schema).parquet(f"{self.path}/blocks")
+        latest = self._blocks().groupBy("id_block").agg(F.max_by("merge", "place").alias("merge"))
+        if touched is not None:
+            # the outermost touched blocks bound the folders that are listed and read
+            low, high = touched.agg(F.min("id_block"), F.max("id_block")).first()
+            rows = rows.filter(F.col("id_block").between(low, high))
+            latest = latest.filter(F.col("id_block").between(low, high)).join(touched, "id_block", "left_semi")
+        return rows.join(latest, ["id_block", "merge"], "left_semi").select(*self.cols, "id_block")
+
     def read(self) -> DataFrame:
-        try:
-            return self.spark.read.parquet(self.path).select(*self.cols)
-        except AnalysisException:
-            return self.spark.createDataFrame([], RENTAL)
+        return self._rows().select(*self.cols)
+
+    def versions_of(self, ids: DataFrame) -> DataFrame:
+        """The stored versions of the rentals in ``ids`` (rental_id)."""
+        touched = self._with_block(ids).select("id_block").distinct()
+        return self._rows(touched).select(*self.cols).join(ids, "rental_id", "left_semi")
 
     def merge(self, updates: DataFrame) -> None:
         """Upsert feed rows: an older version arriving later never replaces a newer one."""
-        spark = self.spark
-        new = updates.select(*self.cols).withColumn("id_block", F.floor(F.col("rental_id") / self.block))
-        blocks = [r["id_block"] for r in new.select("id_block").distinct().collect()]  # touched blocks only
-        if not blocks:
+        new = self._with_block(updates.select(*self.cols))
+        touched = new.select("id_block").distinct()
+        if touched.isEmpty():
             return
-        try:
-            old = spark.read.parquet(self.path).filter(F.col("id_block").isin(blocks))
-            rows = old.select(*self.cols, "id_block").unionByName(new)
-        except AnalysisException:
-            rows = new
-        ensure_checkpoint_dir(spark)
-        # the merged blocks are materialised first: they are computed from the files they replace
-        merged = latest_version(rows, "rental_id", "last_update").checkpoint(eager=True)
+        merge = uuid.uuid4().hex
+        rows = latest_version(self._rows(touched).unionByName(new), "rental_id", "last_update")
         (
-            merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .partitionBy("id_block").parquet(self.path)
+            rows.withColumn("merge", F.lit(merge)).repartition("id_block")
+            .write.mode("append").partitionBy("merge", "id_block").parquet(f"{self.path}/blocks")
         )
+        place = (self._blocks().agg(F.max("place")).first()[0] or 0) + 1
+        entry = touched.select("id_block", F.lit(place).cast("long").alias("place"), F.lit(merge).alias("merge"))
+        entry.repartition(1).write.mode("append").parquet(f"{self.path}/commits")
 
 
 def rental_current_state(spark: SparkSession, source) -> DataFrame:
@@ -104,7 +127,7 @@ def enriched_rentals(spark: SparkSession, source) -> DataFrame:
         .join(staff, "staff_id", "left")
     )
     # the walk-in account holds a large share of rentals: split it off before the city lookup
-    r = skew_aware_lookup(r, d.customer_cities, "customer_id")
+    r = skew_aware_lookup(r, d.customer_cities, "customer_id", keys=d.table("rental"))
     return r.select(
         "rental_id", "rental_date", "return_date", "customer_id", "film_id", "title", "rating",
         F.col("rental_duration").cast("int"), "store_id",

@@ -114,6 +114,7 @@ class IncrementalReport:
         )
         (
             rentals.withColumn("rental_day", day_of("rental_date")).withColumn("batch_id", F.lit(batch_id))
+            .repartition("rental_day")  # one file for each day
             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
             .partitionBy("rental_day", "batch_id").parquet(self.rental_history)
         )
@@ -121,6 +122,7 @@ class IncrementalReport:
         (
             payments.filter(F.col("rental_id").isNotNull())
             .withColumn("id_block", F.floor(F.col("rental_id") / self.block)).withColumn("batch_id", F.lit(batch_id))
+            .repartition("id_block")  # one file for each block
             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
             .partitionBy("id_block", "batch_id").parquet(self.payment_history)
         )
@@ -135,7 +137,7 @@ class IncrementalReport:
             payments.filter(F.col("rental_id").isNotNull()).select("rental_id")
         ).distinct()
         # versions of the touched rentals: stored current ones and the batch's
-        known = self._read_blocks(self.state.path, "rental", touched).unionByName(rentals)
+        known = self.state.versions_of(touched).unionByName(rentals)
         days = known.select(day_of("rental_date").alias("rental_day")).distinct()
         day_list = [r["rental_day"] for r in days.collect()]  # bounded by the calendar span
         if not day_list:
@@ -150,7 +152,7 @@ class IncrementalReport:
             )
         except AnalysisException:
             on_days = rentals.select("rental_id").distinct()
-        versions = self._read_blocks(self.state.path, "rental", on_days).unionByName(
+        versions = self.state.versions_of(on_days).unionByName(
             rentals.join(on_days, "rental_id", "left_semi")
         )
         pays = self._read_blocks(self.payment_history, "payment", on_days)

@@ -17,8 +17,6 @@ Scale notes:
   tables (film, category, film_category, city) do not grow with the business,
   so they stay under the threshold at any scale; the growing dimensions
   (inventory, renter, address, staff) are broadcast only while they are small.
-  ``broadcast_if_bounded`` is available to callers that want an explicit,
-  counted bound instead.
 """
 
 from __future__ import annotations
@@ -86,6 +84,16 @@ class RentalData:
             F.min("amount").alias("min_amount"),
         )
 
+    @cached_property
+    def paid_rentals(self) -> DataFrame:
+        """Current rentals with their payment totals (``payments`` 0 when unpaid), without the copy.
+
+        Both sides are partitioned by ``rental_id``, so the join needs no shuffle.
+        """
+        return self.rentals.join(self.payment_totals, "rental_id", "left").withColumn(
+            "payments", F.coalesce("payments", F.lit(0))
+        )
+
     @cached_property
     def facts(self) -> DataFrame:
         """One row per current rental with everything the daily stages read.
@@ -103,9 +111,7 @@ class RentalData:
             "inventory_id", "film_id", "store_id", F.lit(True).alias("copy_known")
         )
         return (
-            self.rentals.join(self.payment_totals, "rental_id", "left")
-            .withColumn("payments", F.coalesce("payments", F.lit(0)))
-            .join(copies, "inventory_id", "left")
+            self.paid_rentals.join(copies, "inventory_id", "left")
             .select(
                 "rental_id", "rental_date", "return_date", "rental_day", "inventory_id", "customer_id",
                 "staff_id", "film_id", "store_id", F.coalesce("copy_known", F.lit(False)).alias("copy_known"),
@@ -131,7 +137,7 @@ class RentalData:
         path = run_folder(spark, "facts")
         self.facts.write.parquet(path)
         other = RentalData(self.src)
-        other.facts = spark.read.parquet(path)
+        other.facts = other.paid_rentals = spark.read.parquet(path)
         other._materialized = True
         return other
 

@@ -37,8 +37,11 @@ def payment_reconciliation(spark: SparkSession, source) -> DataFrame:
         )
     )
     rental_ids = d.table("rental").select("rental_id").distinct()
+    # payments without a rental id match nothing; kept out of the join, they don't meet in one of its tasks
+    unlinked = d.payments.filter(F.col("rental_id").isNull())
+    unknown = d.payments.filter(F.col("rental_id").isNotNull()).join(rental_ids, "rental_id", "left_anti")
     orphans = (
-        d.payments.join(rental_ids, "rental_id", "left_anti")
+        unlinked.unionByName(unknown)
         .groupBy(day_of("payment_date").alias("pay_day"))
         .agg(
             F.count(F.lit(1)).alias("orphan_payments"),

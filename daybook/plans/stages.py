@@ -34,7 +34,7 @@ from daybook.plans.model import RentalData, data_of
 def rental_payment_totals(spark: SparkSession, source) -> DataFrame:
     """Per current rental: number of distinct payments, their total, largest and smallest amount."""
     d = data_of(spark, source)
-    return d.facts.select(
+    return d.paid_rentals.select(
         "rental_id",
         F.col("payments").cast("bigint").alias("payments"),
         F.coalesce("paid_total", F.lit(0)).cast("decimal(22,2)").alias("paid_total"),
@@ -78,7 +78,7 @@ def staff_display_names(spark: SparkSession, source) -> DataFrame:
 
 
 def _daily_revenue_base(d: RentalData) -> DataFrame:
-    return d.facts.groupBy("rental_day").agg(
+    return d.paid_rentals.groupBy("rental_day").agg(
         # k payments give k rows, none gives one row
         F.sum(F.greatest(F.lit(1), F.col("payments"))).cast("bigint").alias("total_rentals"),
         F.coalesce(F.sum("paid_total"), F.lit(0)).cast("decimal(22,2)").alias("total_revenue"),
@@ -106,7 +106,7 @@ def daily_revenue(spark: SparkSession, source) -> DataFrame:
 def daily_revenue_change(spark: SparkSession, source) -> DataFrame:
     """Per rental day: revenue of its current rentals, the previous present day's, and the change."""
     d = data_of(spark, source)
-    daily = d.facts.groupBy("rental_day").agg(
+    daily = d.paid_rentals.groupBy("rental_day").agg(
         F.coalesce(F.sum("paid_total"), F.lit(0)).cast("decimal(22,2)").alias("revenue")
     )
     prev = previous_present(daily, "rental_day", "revenue")
@@ -184,7 +184,7 @@ def daily_category_counts(spark: SparkSession, source) -> DataFrame:
 
 def _customer_day_counts(d: RentalData) -> DataFrame:
     """Current rentals per (rental day, customer_id), aggregated before any customer lookup."""
-    return d.facts.groupBy("rental_day", "customer_id").agg(F.count(F.lit(1)).alias("n"))
+    return d.paid_rentals.groupBy("rental_day", "customer_id").agg(F.count(F.lit(1)).alias("n"))
 
 
 def daily_city_counts(spark: SparkSession, source) -> DataFrame:
@@ -200,7 +200,7 @@ def daily_staff_counts(spark: SparkSession, source) -> DataFrame:
     """Rentals per (rental day, staff member); staff with no rental at all give one NULL-day row of 0."""
     d = data_of(spark, source)
     per_staff = (
-        d.facts.filter(F.col("staff_id").isNotNull())
+        d.paid_rentals.filter(F.col("staff_id").isNotNull())
         .groupBy("rental_day", "staff_id").agg(F.count(F.lit(1)).alias("n"))
     )
     staff = d.table("staff").select("staff_id", display_name("first_name", "last_name").alias("full_name"))

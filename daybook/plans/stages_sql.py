@@ -189,11 +189,6 @@ SELECT rental_day, CAST(revenue AS DECIMAL(22,2)) AS revenue,
 FROM daily"""
 
 
-def _strip_with(sql: str) -> str:
-    """The body of a 'WITH a, b, ...' query without its leading WITH, for nesting as CTEs."""
-    return sql.split("WITH", 1)[1]
-
-
 DAILY_REPORT_SQL = f"""WITH {CURRENT_RENTALS}, {DISTINCT_PAYMENTS}, {FILM_RENTALS}, {CATEGORY_LINKS},
 {CITY_RENTALS}, {STAFF_RENTALS},
 revenue AS (

@@ -11,11 +11,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from daybook.session import ensure_checkpoint_dir, path_exists
+
 _MANIFEST_SCHEMA = T.StructType([
     T.StructField("version", T.LongType(), False),
     T.StructField("committed_at", T.TimestampNTZType(), False),
@@ -39,10 +40,9 @@ class SnapshotTable:
         return f"{self.path}/snapshot-{version:010d}"
 
     def manifest(self) -> DataFrame | None:
-        try:
-            return self.spark.read.schema(_MANIFEST_SCHEMA).parquet(self.manifest_path)
-        except AnalysisException:
+        if not path_exists(self.spark, self.manifest_path):
             return None
+        return self.spark.read.schema(_MANIFEST_SCHEMA).parquet(self.manifest_path)
 
     def current_version(self) -> int | None:
         m = self.manifest()
@@ -61,17 +61,13 @@ class SnapshotTable:
             raise FileNotFoundError(f"no committed snapshot under {self.path}")
         return self.spark.read.parquet(self.snapshot_path(v))
 
-    def _is_taken(self, version: int) -> bool:
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.snapshot_path(version))
-        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()).exists(path)
-
     def replace(self, df: DataFrame, rows: int) -> int:
         """Write ``df`` as the next snapshot and commit it; returns the new version.
 
         Numbers of snapshots that an interrupted run left uncommitted are passed over.
         """
         version = (self.current_version() or 0) + 1
-        while self._is_taken(version):
+        while path_exists(self.spark, self.snapshot_path(version)):
             version += 1
         df.write.mode("errorifexists").parquet(self.snapshot_path(version))
         entry = self.spark.createDataFrame(
@@ -80,7 +76,6 @@ class SnapshotTable:
         entry.coalesce(1).write.mode("append").parquet(self.manifest_path)
         return version
 
-
     def put(self, version: int, df: DataFrame) -> None:
         """Write ``df`` as snapshot ``version`` (rewritten whole if it exists) and commit it.
 
@@ -100,8 +95,6 @@ def validated_replace(table: SnapshotTable, df: DataFrame, key: str) -> int:
     query behind them runs once.  On a violation ``KeyViolation`` is raised
     and the table is left exactly as it was.
     """
-    from daybook.session import ensure_checkpoint_dir
-
     ensure_checkpoint_dir(table.spark)
     staged = df.checkpoint(eager=True)
     stats = staged.agg(

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from daybook.functions import day_of, elapsed_whole_days, exact_percent, month_of, week_of
-from daybook.operators import calendar, competition_rank
+from daybook.operators import calendar, competition_rank, skew_aware_lookup
 from daybook.plans.model import RentalData, data_of
 from daybook.plans.stages_sql import CURRENT_RENTALS, DISTINCT_PAYMENTS, rounded_ratio, whole_days
 
@@ -132,7 +132,7 @@ def daily_store_report(spark: SparkSession, source) -> DataFrame:
     )
     flags = d.table("renter").select("customer_id", "active")
     return (
-        per_customer.join(flags, "customer_id", "left")
+        skew_aware_lookup(per_customer, flags, "customer_id", keys=d.table("rental"))
         .groupBy("rental_day", "store_id")
         .agg(
             F.sum("n").cast("bigint").alias("rentals"),

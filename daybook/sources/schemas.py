@@ -62,7 +62,3 @@ SCHEMAS: dict[str, T.StructType] = {
     "film_category": FILM_CATEGORY,
     "city": CITY,
 }
-
-# Tables whose size does not grow with the business: the film catalog and the
-# geography.  They may be broadcast once a bounded row count confirms it.
-CATALOG_TABLES = ("category", "film", "film_category", "city")

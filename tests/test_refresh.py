@@ -1,8 +1,10 @@
 """Storing the report: validated full refresh, repeatability, key violations, current-state merge."""
 
 import datetime as dt
+from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 import fixtures
 from daybook.plans import feeds, refresh, report
@@ -70,3 +72,34 @@ def test_an_uncommitted_snapshot_does_not_block_the_next_run(spark, scratch):
     spark.range(9).write.parquet(table.snapshot_path(2))  # as a run leaves it that dies before its commit
     table.replace(spark.range(5), 5)
     assert table.read().count() == 5
+
+
+def test_a_merge_that_stopped_before_its_commit_changes_nothing(spark, scratch):
+    table = feeds.CurrentStateTable(spark, scratch, block=10)
+    t = dt.datetime(2024, 1, 1)
+    rows = [(i, t, 1, 1, None, 1, t) for i in range(25)]
+    table.merge(spark.createDataFrame(rows, SCHEMAS["rental"]))
+    # blocks as an interrupted merge leaves them: written, with no entry in commits
+    half = spark.createDataFrame(rows[:3], SCHEMAS["rental"]).selectExpr("*", "'stopped' AS merge", "0L AS id_block")
+    half.write.mode("append").partitionBy("merge", "id_block").parquet(f"{scratch}/blocks")
+    assert sorted(tuple(r) for r in table.read().collect()) == rows
+    closed = (3, t, 1, 1, t, 1, dt.datetime(2024, 1, 2))
+    table.merge(spark.createDataFrame([closed], SCHEMAS["rental"]))
+    assert sorted(tuple(r) for r in table.read().collect()) == rows[:3] + [closed] + rows[4:]
+    # one file for each block of each merge
+    assert len([f for f in Path(scratch).glob("blocks/*/*/*.parquet") if "stopped" not in str(f)]) == 3 + 1
+
+
+def test_report_diff_lists_what_a_late_correction_changed(spark):
+    t = "2024-01-01 10:00:00"
+    rentals = [(1, t, None, 10, 1, 1), (2, "2024-01-02 10:00:00", None, 10, 2, 1)]
+    src = fixtures.build(spark, rentals=rentals)
+    same = refresh.daily_report_diff(spark, src, earlier="2100-01-01 00:00:00")
+    assert same.count() == 0
+    none_before = refresh.daily_report_diff(spark, src, earlier="2000-01-01 00:00:00")
+    found = {(str(r.rental_day), r.column_name, r.old_value, r.new_value) for r in none_before.collect() if r.rental_day}
+    assert found == {(day, "rental_day", None, day) for day in ("2024-01-01", "2024-01-02")}
+    old = report.daily_report(spark, src)
+    new = old.withColumn("total_revenue", (F.col("total_revenue") + 5).cast("decimal(22,2)"))
+    changes = refresh.changed_values(old, new).where("rental_day is not null").collect()
+    assert {r.column_name for r in changes} == {"total_revenue"} and len(changes) == 2
