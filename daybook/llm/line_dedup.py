@@ -1,9 +1,13 @@
 """Removal of repeated passages by overlapping windows of three lines.
 
 A line ends at a line break or at the end of a sentence, since web text often
-holds a whole paragraph between two breaks.  Every three consecutive lines
-are hashed; a window that occurs again later in the corpus marks its three
-lines there, marks of overlapping windows merge, and marked lines go.
+holds a whole paragraph between two breaks.  Where 12 words in a row hold no
+such end, the one with the smallest hash ends a line.  The cuts depend on
+nothing but the words around them, so any 50 words hold three whole lines,
+the same ones wherever these words occur, even within a sentence.  Every three
+consecutive lines are hashed; a window that occurs again later in the corpus
+marks its three lines there, marks of overlapping windows merge, and marked
+lines go.
 Everything runs on DataFrame functions.
 """
 
@@ -15,8 +19,19 @@ from pyspark.sql import functions as F
 from daybook.llm.components import stored
 from daybook.session import run_folder
 
-#: Cuts behind a line break, and behind the space that follows a sentence; the parts join to the same text.
-LINE_END = r"(?<=\n)|(?<=[.!?] )"
+#: Cuts behind white space, and behind each letter and stop of scripts that put no space between words.
+#: The first condition only turns most letters away quickly.
+WORD_END = (
+    r"(?<=[^!-\u009f\u00a1-\u0dff])"
+    r"(?<=[\s\u00a0\u3000\u3002\uff01\uff1f\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\x{20000}-\x{3ffff}])"
+    r"(?=[^\s\u00a0\u3000])"
+)
+
+#: Words, with the space behind them, that end a line by themselves.
+LINE_END = r"\n|[.!?] |[\u3002\uff01\uff1f]"
+
+#: No line has more words than this, so that 50 words hold ``WINDOW`` whole lines.
+LINE_WORDS = 12
 
 WINDOW = 3
 
@@ -24,14 +39,36 @@ WINDOW = 3
 MIN_CHARS = 40
 
 
-def _lines(text: Column) -> Column:
-    return F.split(text, LINE_END)
+def _with_lines(documents: DataFrame) -> DataFrame:
+    """``documents`` with the ``lines`` of ``text`` in its place; they join to the same text."""
+    kept = [c for c in documents.columns if c != "text"]
+
+    # a rank holds this above the position, so that ranks differ and the first of equal words is the smallest
+    def hashed(word: Column, n: Column) -> Column:
+        return F.when(word.rlike(LINE_END) | (n == F.size("words") - 1), F.lit(-(1 << 31))).otherwise(F.hash(word))
+
+    smallest = F.transform("ranks", lambda _, n: F.array_min(F.slice("ranks", n + 1, LINE_WORDS)))
+
+    def start(n: Column) -> Column:
+        return F.coalesce(F.get("ends", n - 1) + 1, F.lit(0))
+
+    # each step is a column of its own, which is computed once for a text
+    return (
+        documents.select(*kept, F.split("text", WORD_END).alias("words"))
+        .select(*kept, "words", F.transform("words", lambda word, n: F.shiftleft(hashed(word, n).cast("long"), 32) + n).alias("ranks"))
+        .select(*kept, "words", F.transform(F.array_distinct(smallest), lambda r: r.bitwiseAND(F.lit(0xFFFFFFFF)).cast("int")).alias("ends"))
+        .select(*kept, F.transform("ends", lambda end, n: F.array_join(F.slice("words", start(n) + 1, end - start(n) + 1), "")).alias("lines"))
+    )
+
+
+def _visible(line: Column) -> Column:
+    return F.btrim(line, F.lit(" \t\r\n"))
 
 
 def _windows(documents: DataFrame, window: int, min_chars: int) -> DataFrame:
     """(doc_id, row, position, last, hash_1, hash_2) of every window; blank lines stand in none."""
-    trimmed = F.transform(_lines(F.col("text")), lambda line, n: F.struct(n.alias("n"), F.btrim(line, F.lit(" \t\r\n")).alias("line")))
-    hashed = documents.select("doc_id", "row", F.transform(F.filter(trimmed, lambda x: x.line != ""), lambda x: F.struct(
+    trimmed = F.transform("lines", lambda line, n: F.struct(n.alias("n"), _visible(line).alias("line")))
+    hashed = _with_lines(documents).select("doc_id", "row", F.transform(F.filter(trimmed, lambda x: x.line != ""), lambda x: F.struct(
         x.n.alias("n"), F.length(x.line).alias("size"), F.xxhash64(x.line).alias("a"), F.xxhash64(F.lit(1), x.line).alias("b"),
     )).alias("lines"))
     count = F.greatest(F.size("lines") - (window - 1), F.lit(0))
@@ -46,6 +83,24 @@ def _windows(documents: DataFrame, window: int, min_chars: int) -> DataFrame:
     )
 
 
+def _passages(covered: Column, lines: Column, min_chars: int) -> Column:
+    """(first, last) of every unbroken run of the sorted positions ``covered`` with ``min_chars`` visible characters."""
+    first = F.filter(covered, lambda at, n: F.coalesce(F.get(covered, n - 1) != at - 1, F.lit(True)))
+    last = F.filter(covered, lambda at, n: F.coalesce(F.get(covered, n + 1) != at + 1, F.lit(True)))
+    return F.filter(F.arrays_zip(first.alias("first"), last.alias("last")), lambda run: F.aggregate(
+        F.slice(lines, run["first"] + 1, run["last"] - run["first"] + 1), F.lit(0), lambda size, line: size + F.length(_visible(line))
+    ) >= min_chars)
+
+
+def _without(passages: Column, lines: Column) -> Column:
+    """The text of the ``lines`` between ``passages``."""
+    def gap(n: Column) -> Column:
+        start = F.coalesce(F.get(passages, n - 1)["last"] + 1, F.lit(0))
+        return F.array_join(F.slice(lines, start + 1, F.coalesce(F.get(passages, n)["first"], F.size(lines)) - start), "")
+
+    return F.array_join(F.transform(F.sequence(F.lit(0), F.size(passages)), gap), "")
+
+
 def remove_repeated_lines(documents: DataFrame, folder: str, window: int = WINDOW, min_chars: int = MIN_CHARS) -> DataFrame:
     """``documents`` without the lines of windows that occur earlier in the corpus.
 
@@ -72,20 +127,25 @@ def remove_repeated_lines(documents: DataFrame, folder: str, window: int = WINDO
     # spans of a document merge into the set of its covered positions
     covered = marked.select(
         F.col("doc_id").alias("marked_id"), F.col("row").alias("marked_row"),
-        F.array_distinct(F.flatten(F.transform("spans", lambda s: F.sequence(s.position, s.last)))).alias("covered"),
+        F.array_sort(F.array_distinct(F.flatten(F.transform("spans", lambda s: F.sequence(s.position, s.last))))).alias("covered"),
     )
     joined = documents.join(
         covered, documents["doc_id"].eqNullSafe(F.col("marked_id")) & (F.xxhash64(documents["text"]) == F.col("marked_row")), "left"
     )
-    left = F.array_join(F.filter(_lines(documents["text"]), lambda line, n: ~F.array_contains("covered", n)), "")
-    changed = F.col("covered").isNotNull()
-    text = F.when(changed, left).otherwise(documents["text"])
-    columns = {"text": text}
-    if "n_chars" in documents.columns:
-        columns["n_chars"] = F.when(changed, F.length(left)).otherwise(documents["n_chars"])
-    return joined.where(~changed | left.rlike(r"\S")).select(
-        *(columns[c].alias(c) if c in columns else documents[c] for c in documents.columns)
+
+    marked_text = F.when(F.col("covered").isNotNull(), documents["text"])
+    passages = _with_lines(joined.select(F.struct(*(documents[c] for c in documents.columns)).alias("document"), "covered", marked_text.alias("text"))).select(
+        "document", "lines", _passages(F.col("covered"), F.col("lines"), 0).alias("passages")
     )
+    changed = F.array(_without(F.col("passages"), F.col("lines")))
+    # a document has one result, a null if it stays as it is, or none if nothing visible is left
+    found = passages.select("document", F.explode(
+        F.when(F.size("passages") > 0, F.filter(changed, lambda text: text.rlike(r"\S"))).otherwise(F.array(F.lit(None).cast("string")))
+    ).alias("left"))
+    columns = {"text": F.coalesce("left", "document.text")}
+    if "n_chars" in documents.columns:
+        columns["n_chars"] = F.coalesce(F.length("left"), "document.n_chars")
+    return found.select(*(columns.get(c, F.col("document")[c]).alias(c) for c in documents.columns))
 
 
 def document_lines(spark: SparkSession, source: str) -> DataFrame:

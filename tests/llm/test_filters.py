@@ -114,6 +114,23 @@ def test_a_passage_repeated_within_one_document(documents, scratch):
     assert row.text == passage + "Between them is this. "
 
 
+@pytest.mark.parametrize("joint", [" ", ""])
+def test_a_passage_within_long_sentences(documents, scratch, joint):
+    """50 made-up words without a stop, between other words of the same sentence; also in a script without spaces."""
+    rng = random.Random(5)
+
+    def words(n):
+        return [chr(rng.randrange(0x4E00, 0x9000)) if not joint else "".join(rng.choices("abcdefgh", k=6)) for _ in range(n)]
+
+    passages = [words(50) for _ in range(40)]
+    texts = [joint.join(words(rng.randint(0, 30)) + p + words(rng.randint(1, 30))) for p in passages * 2]
+    got = {r.doc_id: r.text for r in line_dedup.remove_repeated_lines(documents(texts), scratch, min_chars=1).collect()}
+    assert [got[n] for n in range(40)] == texts[:40]
+    for n in range(40, 80):
+        # what stays are the words outside and at most a part of a line at either end
+        assert len(got[n]) < len(texts[n]) and joint.join(passages[n - 40][12:-12]) not in got[n]
+
+
 def test_contained_items(spark, documents):
     rng = random.Random(8)
     items = [prose(rng, rng.randint(5, 60)) for _ in range(40)] + ["four words are few", None, ""]
