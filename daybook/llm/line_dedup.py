@@ -6,8 +6,8 @@ such end, the one with the smallest hash ends a line.  The cuts depend on
 nothing but the words around them, so any 50 words hold three whole lines,
 the same ones wherever these words occur, even within a sentence.  Every three
 consecutive lines are hashed; a window that occurs again later in the corpus
-marks its three lines there, marks of overlapping windows merge, and marked
-lines go.
+marks its three lines there, marks of overlapping windows merge, and merged
+marks go unless they cover only a short phrase.
 Everything runs on DataFrame functions.
 """
 
@@ -35,7 +35,7 @@ LINE_WORDS = 12
 
 WINDOW = 3
 
-#: Windows of fewer characters are left alone: short phrases recur by chance.
+#: Repeated passages of fewer characters are left alone: short phrases recur by chance.
 MIN_CHARS = 40
 
 
@@ -65,17 +65,16 @@ def _visible(line: Column) -> Column:
     return F.btrim(line, F.lit(" \t\r\n"))
 
 
-def _windows(documents: DataFrame, window: int, min_chars: int) -> DataFrame:
+def _windows(documents: DataFrame, window: int) -> DataFrame:
     """(doc_id, row, position, last, hash_1, hash_2) of every window; blank lines stand in none."""
     trimmed = F.transform("lines", lambda line, n: F.struct(n.alias("n"), _visible(line).alias("line")))
     hashed = _with_lines(documents).select("doc_id", "row", F.transform(F.filter(trimmed, lambda x: x.line != ""), lambda x: F.struct(
-        x.n.alias("n"), F.length(x.line).alias("size"), F.xxhash64(x.line).alias("a"), F.xxhash64(F.lit(1), x.line).alias("b"),
+        x.n.alias("n"), F.xxhash64(x.line).alias("a"), F.xxhash64(F.lit(1), x.line).alias("b"),
     )).alias("lines"))
     count = F.greatest(F.size("lines") - (window - 1), F.lit(0))
     at = [F.col(f"at.{n}") for n in range(window)]
     return (
         hashed.select("doc_id", "row", F.explode(F.arrays_zip(*(F.slice("lines", n + 1, count).alias(str(n)) for n in range(window)))).alias("at"))
-        .where(sum((x["size"] for x in at[1:]), at[0]["size"]) >= min_chars)
         .select(
             "doc_id", "row", at[0]["n"].alias("position"), at[-1]["n"].alias("last"),
             F.xxhash64(*(x["a"] for x in at)).alias("hash_1"), F.xxhash64(*(x["b"] for x in at)).alias("hash_2"),
@@ -114,7 +113,7 @@ def remove_repeated_lines(documents: DataFrame, folder: str, window: int = WINDO
     shared by all executors.
     """
     keys = documents.select("doc_id", F.xxhash64("text").alias("row"), "text")
-    windows = stored(_windows(keys, window, min_chars), f"{folder}/windows")
+    windows = stored(_windows(keys, window), f"{folder}/windows")
     # most windows occur once; a count by one hash turns them away
     repeated = windows.groupBy("hash_1").agg(F.count("*").alias("n")).where("n > 1").select("hash_1")
     windows = stored(windows.join(repeated, "hash_1", "left_semi"), f"{folder}/repeated")
@@ -135,7 +134,7 @@ def remove_repeated_lines(documents: DataFrame, folder: str, window: int = WINDO
 
     marked_text = F.when(F.col("covered").isNotNull(), documents["text"])
     passages = _with_lines(joined.select(F.struct(*(documents[c] for c in documents.columns)).alias("document"), "covered", marked_text.alias("text"))).select(
-        "document", "lines", _passages(F.col("covered"), F.col("lines"), 0).alias("passages")
+        "document", "lines", _passages(F.col("covered"), F.col("lines"), min_chars).alias("passages")
     )
     changed = F.array(_without(F.col("passages"), F.col("lines")))
     # a document has one result, a null if it stays as it is, or none if nothing visible is left

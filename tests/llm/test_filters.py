@@ -131,6 +131,12 @@ def test_a_passage_within_long_sentences(documents, scratch, joint):
         assert len(got[n]) < len(texts[n]) and joint.join(passages[n - 40][12:-12]) not in got[n]
 
 
+def test_a_long_menu_of_short_lines(documents, scratch):
+    menu = "".join(f"{a}{b}\n" for a in "abcdef" for b in "uvwxyz")
+    got = line_dedup.remove_repeated_lines(documents([f"One page.\n{menu}Its end.", f"Another page.\n{menu}The end."]), scratch)
+    assert {r.doc_id: r.text for r in got.collect()} == {0: f"One page.\n{menu}Its end.", 1: "Another page.\nThe end."}
+
+
 def test_contained_items(spark, documents):
     rng = random.Random(8)
     items = [prose(rng, rng.randint(5, 60)) for _ in range(40)] + ["four words are few", None, ""]
