@@ -3,10 +3,11 @@
 1.  Texts are cut into words in blocks.  A block keeps its texts as numbers:
     the id of a word that is a token itself, or else the place of the word
     among the block's other distinct words.
-2.  The distinct words of all blocks together are merged once each.  A fold
-    runs over the tokens that occur in a word, lowest rank first, and joins
-    the two parts that make up the token.  Ranks come from a map that is a
-    literal of the query.
+2.  The distinct words of all blocks together are merged once each (once for
+    every ``WORD_BLOCKS`` blocks that have the word).  A fold runs over the
+    tokens that occur in a word, lowest rank first, and joins the two parts
+    that make up the token.  Ranks come from a map that is a literal of the
+    query.
 3.  Each block gets its words' ids back and puts its texts together.  Decoding
     concatenates the binary pieces of the ids.
 
@@ -20,7 +21,6 @@ import base64
 import json
 import os
 import uuid
-import zlib
 from collections.abc import Iterator
 from functools import lru_cache
 from heapq import heappop, heappush
@@ -29,16 +29,20 @@ import numpy as np
 import pyarrow as pa
 import regex
 from pyarrow import fs
-from pyspark import SparkFiles
+from pyspark import SparkFiles, TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.llm.bpe import WORD_PATTERN, share_file
 from daybook.llm.components import stored
+from daybook.llm.pieces import pieces_of, text_blocks
 from daybook.session import run_folder
 
 #: Characters of text in a block.  Only its numbers and distinct words are held in memory.
-BLOCK_CHARS = 32_000_000
+BLOCK_CHARS = 64_000_000
+
+#: Blocks that share one merge of a word, so that no word's list of blocks grows without end.
+WORD_BLOCKS = 1000
 
 #: Longest word that the fold takes, in bytes: one bit for each place between two bytes, and the ends.
 FOLD_BYTES = 62
@@ -46,8 +50,14 @@ FOLD_BYTES = 62
 #: Maps that the ranks are spread over, since Spark searches a map from its first entry on.
 RANK_MAPS = 1 << 13
 
+#: Pieces between spaces whose words are remembered at a time.
+KNOWN_PIECES = 200_000
+
 #: Ids put together at a time.
-SLICE_IDS = 1_000_000
+SLICE_IDS = 500_000
+
+#: A use of a word is one number: its block, then in the lower bits its place among the block's words.
+PLACE_BITS = 28
 
 TOKENS_SCHEMA = "doc_id long, n_tokens long, ids binary, decoded binary"
 
@@ -100,22 +110,25 @@ def check_ranks(ranks: dict[bytes, int]) -> None:
             raise ValueError(f"merges do not make the token {token!r}")
 
 
-def merged_ids(word: Column, ranks: dict[bytes, int]) -> tuple[Column, Column]:
+def merged_ids(spark: SparkSession, word: Column, ranks: dict[bytes, int]) -> tuple[Column, Column]:
     """Two steps that merge a word of 2 to ``FOLD_BYTES`` bytes, given with a character for each byte.
 
     The first is an array of the places where the merged parts start, to be
     named ``starts``; the second takes that column and gives the parts' ids.
     """
+    def map_of(part: Column) -> Column:
+        return F.hash(part).bitwiseAND(F.lit(RANK_MAPS - 1))
+
     maps: list[dict[str, int]] = [{} for _ in range(RANK_MAPS)]
-    for token, rank in ranks.items():
-        text = token.decode("latin-1")
-        maps[zlib.crc32(text.encode()) % RANK_MAPS][text] = rank
+    tokens = spark.createDataFrame([(token.decode("latin-1"), rank) for token, rank in ranks.items()], "token string, rank long")
+    for token, rank, at in tokens.select("token", "rank", map_of(F.col("token"))).collect():
+        maps[at][token] = rank
     literal = F.from_json(F.lit(json.dumps(maps)), "array<map<string,bigint>>")
     longest = max(map(len, ranks))
     n = F.length(word)
 
     def rank_of(part: Column) -> Column:
-        return F.get(literal, (F.crc32(part.cast("binary")) % RANK_MAPS).cast("int"))[part]
+        return F.get(literal, map_of(part))[part]
 
     # Spark's Python functions take only whole numbers as the distance of a shift
     def left(bits: Column, by: Column) -> Column:
@@ -126,7 +139,7 @@ def merged_ids(word: Column, ranks: dict[bytes, int]) -> tuple[Column, Column]:
         return F.transform(parts, lambda part, k: left(rank_of(part), F.lit(16)) + i * 256 + k + 2)
 
     # every token inside the word as one number: rank, place, length
-    found = F.array_sort(F.array_compact(F.flatten(F.transform(F.sequence(F.lit(0), n - 2), tokens_at))))
+    found = F.sort_array(F.array_compact(F.flatten(F.transform(F.sequence(F.lit(0), n - 2), tokens_at))))
     one = F.lit(1).cast("long")
 
     # bit i of ``bounds`` says that a part starts at byte i
@@ -150,53 +163,59 @@ def _cut_into_blocks(documents: DataFrame, name: str, target: str, block_chars:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ranks = load_ranks(SparkFiles.get(name))
-        tokens = {t.decode(): r for t, r in ranks.items() if t.decode(errors="ignore").encode() == t}
+        tokens = {t.decode(): r.to_bytes(4, "little") for t, r in ranks.items() if t.decode(errors="ignore").encode() == t}
         find = regex.compile(WORD_PATTERN).findall
         store, root = fs.FileSystem.from_uri(target)
 
-        class Codes(dict):
-            """The number of each word; a new word gets the next one."""
+        class Words(dict):
+            """The number of each word, in four bytes; a new word gets the next one."""
 
-            def __missing__(self, word: str) -> int:
-                self[word] = len(ranks) + len(self) - len(tokens)
+            def __missing__(self, word: str) -> bytes:
+                data = word.encode() if len(word) > FOLD_BYTES // 4 else b""
+                if len(data) > FOLD_BYTES:
+                    return b"".join(i.to_bytes(4, "little") for i in merge_by_queue(data, ranks))
+                self[word] = (len(ranks) + len(self) - len(tokens)).to_bytes(4, "little")
                 return self[word]
 
-        codes, doc_ids, texts, held = Codes(tokens), [], [], 0
+        class Pieces(dict):
+            """The numbers of the words in a piece between two spaces."""
+
+            def __missing__(self, piece: str) -> bytes:
+                if len(self) >= KNOWN_PIECES:
+                    self.clear()
+                found = [" " + piece] if piece.isalpha() else find(piece[1:] if piece[0] == " " else " " + piece)
+                self[piece] = b"".join(map(words.__getitem__, found))
+                return self[piece]
+
+        words, pieces, doc_ids, texts, held = Words(tokens), Pieces(), [], [], 0
+        block = TaskContext.get().partitionId() << 14  # so many blocks hold over a terabyte of text
 
         def flush() -> pa.RecordBatch:
-            nonlocal codes, doc_ids, texts, held
+            nonlocal block, words, pieces, doc_ids, texts, held
             store.create_dir(root, recursive=True)
             file = f"{uuid.uuid4().hex}.arrow"
-            table = pa.table({"doc_id": pa.array(doc_ids, pa.int64()), "codes": pa.array(texts, pa.large_binary())})
+            # lowest bytes first, then all second bytes, and so on: the upper ones are nearly all alike
+            planes = [np.frombuffer(t, np.uint8).reshape(-1, 4).T.tobytes() for t in texts]
+            table = pa.table({"doc_id": pa.array(doc_ids, pa.int64()), "numbers": pa.array(planes, pa.large_binary())})
             with store.open_output_stream(f"{root}/{file}") as out:
                 with pa.ipc.new_file(out, table.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
                     writer.write_table(table)
-            words = [w.encode().decode("latin-1") for w in list(codes)[len(tokens):]]
-            codes, doc_ids, texts, held = Codes(tokens), [], [], 0
-            return pa.RecordBatch.from_pydict({"file": [file], "words": pa.array([words], pa.list_(pa.string()))})
+            new = [w.encode().decode("latin-1") for w in list(words)[len(tokens):]]
+            words, pieces, doc_ids, texts, held = Words(tokens), Pieces(), [], [], 0
+            block += 1
+            return pa.RecordBatch.from_pydict({"block": [block - 1], "file": [file], "words": pa.array([new], pa.list_(pa.string()))})
 
-        for batch in batches:
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                text = text.as_py() or ""
-                words = find(text)
-                if len(text) > FOLD_BYTES // 4 and max(map(len, words)) > FOLD_BYTES // 4:
-                    numbers = []
-                    for word in words:
-                        data = word.encode() if len(word) > FOLD_BYTES // 4 else b""
-                        numbers += merge_by_queue(data, ranks) if len(data) > FOLD_BYTES and data not in ranks else [codes[word]]
-                else:
-                    numbers = list(map(codes.__getitem__, words))
+        for ids, found in text_blocks(batches):
+            for doc_id, text in zip(ids, found):
                 doc_ids.append(doc_id)
-                texts.append(np.array(numbers, "<i4").tobytes())
+                texts.append(b"".join(map(pieces.__getitem__, pieces_of(text))) if text else b"")
                 held += len(text)
-                if held >= block_chars:
-                    yield flush()
+            if held >= block_chars:
+                yield flush()
         if doc_ids:
             yield flush()
 
-    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "file string, words array<string>").withColumn(
-        "block", F.monotonically_increasing_id()
-    )
+    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "block long, file string, words array<string>")
 
 
 def _ragged(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -206,7 +225,7 @@ def _ragged(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 
 
 def _put_together(rows: DataFrame, name: str, target: str) -> DataFrame:
-    """The texts of each block from ``rows`` (block, place, ids, file), where place -1 has the block's file."""
+    """The texts of each block from ``rows`` (use, ids, file), where a block's first row has its file."""
 
     def texts(file: str, parts: list[pa.ListArray], pieces: tuple) -> Iterator[pa.RecordBatch]:
         data, piece_starts, piece_sizes = pieces
@@ -218,11 +237,12 @@ def _put_together(rows: DataFrame, name: str, target: str) -> DataFrame:
         store, root = fs.FileSystem.from_uri(target)
         with store.open_input_file(f"{root}/{file}") as source:
             table = pa.ipc.open_file(source).read_all()
-        lengths = np.array([len(c.as_py()) // 4 for c in table["codes"]], np.int64)
+        texts = [np.frombuffer(t.as_buffer(), np.uint8).reshape(4, -1).T for t in table["numbers"]]
+        lengths = np.fromiter(map(len, texts), np.int64, len(texts))
         slices = (np.cumsum(lengths) - lengths) // SLICE_IDS
         edges = [0, *(np.flatnonzero(np.diff(slices)) + 1).tolist(), len(lengths)]
         for a, b in zip(edges, edges[1:]):
-            codes = np.frombuffer(b"".join(table["codes"][a:b].to_pylist()), "<i4")
+            codes = np.ascontiguousarray(np.concatenate(texts[a:b])).view("<i4").reshape(-1)
             each = sizes[codes]
             own = ids[_ragged(starts[codes], each)]
             stops = np.cumsum(np.concatenate([[0], each]))[np.cumsum(np.concatenate([[0], lengths[a:b]]))]
@@ -242,15 +262,15 @@ def _put_together(rows: DataFrame, name: str, target: str) -> DataFrame:
         pieces = np.frombuffer(b"".join(tokens), np.uint8), np.cumsum(sizes) - sizes, sizes
         file, parts = None, []
         for batch in batches:
-            heads = set(np.flatnonzero(batch.column(1).to_numpy() == -1).tolist())
+            heads = set(np.flatnonzero(batch.column(2).is_valid().to_numpy(False)).tolist())
             edges = sorted({0, *heads, batch.num_rows})
             for a, b in zip(edges, edges[1:]):
                 if a in heads:
                     if file:
                         yield from texts(file, parts, pieces)
-                    file, parts, a = batch.column(3)[a].as_py(), [], a + 1
+                    file, parts, a = batch.column(2)[a].as_py(), [], a + 1
                 if a < b:
-                    parts.append(batch.column(2).slice(a, b - a))
+                    parts.append(batch.column(1).slice(a, b - a))
         if file:
             yield from texts(file, parts, pieces)
 
@@ -272,16 +292,18 @@ def encode_and_decode(documents: DataFrame, rank_file: str, folder: str, block_c
     check_ranks(ranks)
     name = share_file(documents.sparkSession, rank_file)
     blocks = stored(_cut_into_blocks(documents, name, f"{folder}/texts", block_chars), f"{folder}/blocks")
-    words = blocks.select("block", F.posexplode("words").alias("place", "word"))
-    starts, ids = merged_ids(F.col("word"), ranks)
-    merged = stored(
-        words.select("word").distinct().select("word", starts.alias("starts")).select("word", ids.alias("ids")), f"{folder}/words"
-    )
-    rows = words.join(merged, "word").select("block", "place", "ids", F.lit(None).cast("string").alias("file")).unionAll(
-        blocks.select("block", F.lit(-1), F.lit(None).cast("array<int>"), "file")
+    count = blocks.count()
+    uses = blocks.select("block", F.posexplode("words").alias("place", "word")).withColumn("use", F.shiftleft("block", PLACE_BITS) + F.col("place") + 1)
+    share = F.pmod(F.hash(F.shiftright("use", PLACE_BITS)), F.lit(-(-count // WORD_BLOCKS) or 1))
+    # a block has a word once, so there is nothing to gather before the shuffle
+    words = uses.select("word", share.alias("share"), "use").repartition("word", "share").groupBy("word", "share").agg(F.collect_list("use").alias("uses"))
+    starts, ids = merged_ids(documents.sparkSession, F.col("word"), ranks)
+    merged = words.select("word", "uses", starts.alias("starts")).select("uses", ids.alias("ids"))
+    rows = merged.select(F.explode("uses").alias("use"), "ids", F.lit(None).cast("string").alias("file")).unionAll(
+        blocks.select(F.shiftleft("block", PLACE_BITS), F.lit(None).cast("array<int>"), "file")
     )
     # a task for each block, however few bytes its words take
-    rows = rows.repartition(max(1, blocks.count()), "block").sortWithinPartitions("block", "place")
+    rows = rows.repartition(max(1, count), F.shiftright("use", PLACE_BITS)).sortWithinPartitions("use")
     return _put_together(rows, name, f"{folder}/texts")
 
 
