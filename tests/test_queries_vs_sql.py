@@ -7,11 +7,20 @@ number rows without one task, so agreement checks those rewrites.
 
 import pytest
 
-from daybook.plans import customers, feeds, films, integrity, payments, report, stages, stages_sql, trends
+from daybook.plans import billing, copies, cube, customers, feeds, films, integrity, payments, report, stages, stages_sql, trends
 from daybook.streaming import feeds as streams
+from daybook.streaming import rentals as rental_streams
 from oracle import assert_same
 
 CASES = {
+    "film_stockouts": (copies.film_stockouts, copies.FILM_STOCKOUTS_SQL),
+    "double_booked_copies": (copies.double_booked_copies, copies.DOUBLE_BOOKED_COPIES_SQL),
+    "rental_cube": (cube.rental_cube, cube.RENTAL_CUBE_SQL),
+    "customer_balances": (billing.customer_balances, billing.CUSTOMER_BALANCES_SQL),
+    "store_settlement": (billing.store_settlement, billing.STORE_SETTLEMENT_SQL),
+    "payment_rental_version": (billing.payment_rental_version, billing.PAYMENT_RENTAL_VERSION_SQL),
+    "stream_unpaid_rentals": (rental_streams.stream_unpaid_rentals, rental_streams.STREAM_UNPAID_RENTALS_SQL),
+    "stream_customer_visits": (rental_streams.stream_customer_visits, rental_streams.STREAM_CUSTOMER_VISITS_SQL),
     "daily_report": (report.daily_report, stages_sql.DAILY_REPORT_SQL),
     "daily_report_range": (report.daily_report_range, stages_sql.DAILY_REPORT_RANGE_SQL),
     "report_key_check": (report.report_key_check, stages_sql.REPORT_KEY_CHECK_SQL),
