@@ -2,11 +2,8 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from daybook.functions import day_of, display_name, hours_between
 from daybook.operators import latest_version, skew_aware_lookup
@@ -22,78 +19,31 @@ LATE_ARRIVAL_HOURS = 48.0
 # ---- current state ----------------------------------------------------------
 
 
-class CurrentStateTable:
-    """The current version of every rental, stored in blocks of ``rental_id`` values.
+def merge_versions(rows: DataFrame, folder: str, batch: int) -> None:
+    """Merge feed rows into the current-state table at ``folder``.
 
-    A rental belongs to block ``rental_id div block``.  A merge reads the
-    blocks its new rows touch, keeps the latest version per rental, and writes
-    each of these blocks anew, as one file beside the old one.  One entry in
-    ``commits`` then makes the new blocks count, all at once; until then
-    readers see the old ones.  So a merge may stop at any point and be run
-    again.  Rental ids grow over time, so new rows touch few, recent blocks.
+    The newest version of each rental in ``rows`` goes to a folder of its own;
+    merging a batch again writes that folder anew with the same rows.
     """
+    latest_version(rows, "rental_id", "last_update").write.mode("overwrite").parquet(f"{folder}/batch={batch}")
+
+
+def current_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """The newest version of every rental merged so far, whatever the order in which versions came."""
+    rows = spark.read.schema(RENTAL).parquet(folder) if path_exists(spark, folder) else spark.createDataFrame([], RENTAL)
+    return latest_version(rows.select(*RENTAL.names), "rental_id", "last_update")
 
-    def __init__(self, spark: SparkSession, path: str, block: int = 1_000_000):
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self.block = block
-        self.cols = [f.name for f in RENTAL.fields]
-
-    def _with_block(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("id_block", F.coalesce(F.floor(F.col("rental_id") / self.block), F.lit(-1)))
-
-    def _blocks(self) -> DataFrame:
-        """(id_block, place, merge): every merge that wrote a block, with its place in the order of merges."""
-        schema = "id_block long, place long, merge string"
-        if not path_exists(self.spark, f"{self.path}/commits"):
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(f"{self.path}/commits")
-
-    def _rows(self, touched: DataFrame | None = None) -> DataFrame:
-        """The stored rows, or those in the blocks of ``touched`` (id_block)."""
-        if not path_exists(self.spark, f"{self.path}/blocks"):
-            return self._with_block(self.spark.createDataFrame([], RENTAL))
-        schema = T.StructType([*RENTAL.fields, T.StructField("merge", T.StringType()), T.StructField("id_block", T.LongType())])
-        rows = self.spark.read.schema(schema).parquet(f"{self.path}/blocks")
-        latest = self._blocks().groupBy("id_block").agg(F.max_by("merge", "place").alias("merge"))
-        if touched is not None:
-            # the outermost touched blocks bound the folders that are listed and read
-            low, high = touched.agg(F.min("id_block"), F.max("id_block")).first()
-            rows = rows.filter(F.col("id_block").between(low, high))
-            latest = latest.filter(F.col("id_block").between(low, high)).join(touched, "id_block", "left_semi")
-        return rows.join(latest, ["id_block", "merge"], "left_semi").select(*self.cols, "id_block")
-
-    def read(self) -> DataFrame:
-        return self._rows().select(*self.cols)
-
-    def versions_of(self, ids: DataFrame) -> DataFrame:
-        """The stored versions of the rentals in ``ids`` (rental_id)."""
-        touched = self._with_block(ids).select("id_block").distinct()
-        return self._rows(touched).select(*self.cols).join(ids, "rental_id", "left_semi")
-
-    def merge(self, updates: DataFrame) -> None:
-        """Upsert feed rows: an older version arriving later never replaces a newer one."""
-        new = self._with_block(updates.select(*self.cols))
-        touched = new.select("id_block").distinct()
-        if touched.isEmpty():
-            return
-        merge = uuid.uuid4().hex
-        rows = latest_version(self._rows(touched).unionByName(new), "rental_id", "last_update")
-        (
-            rows.withColumn("merge", F.lit(merge)).repartition("id_block")
-            .write.mode("append").partitionBy("merge", "id_block").parquet(f"{self.path}/blocks")
-        )
-        place = (self._blocks().agg(F.max("place")).first()[0] or 0) + 1
-        entry = touched.select("id_block", F.lit(place).cast("long").alias("place"), F.lit(merge).alias("merge"))
-        entry.repartition(1).write.mode("append").parquet(f"{self.path}/commits")
+
+def rewrite_versions(spark: SparkSession, folder: str, into: str) -> None:
+    """Write the table at ``folder`` without its older versions to the new folder ``into``, for later merges to go on there."""
+    current_versions(spark, folder).write.parquet(f"{into}/batch=-1")
 
 
 def rental_current_state(spark: SparkSession, source) -> DataFrame:
     """Merge the rental feed into a fresh current-state table and return the stored rows."""
-    d = data_of(spark, source)
-    table = CurrentStateTable(spark, run_folder(spark, "rental_current_state") + "/rental_current")
-    table.merge(d.table("rental"))
-    return table.read()
+    folder = run_folder(spark, "rental_current_state")
+    merge_versions(data_of(spark, source).table("rental"), folder, 0)
+    return current_versions(spark, folder)
 
 
 RENTAL_CURRENT_STATE_SQL = f"""WITH {CURRENT_RENTALS}

@@ -5,50 +5,44 @@ Structured Streaming query reads both feeds (its checkpoint records which
 files were processed, so a stopped run resumes exactly where it stopped) and
 handles each micro-batch in ``foreachBatch``:
 
-1. the batch's rows are appended to a history store (rentals partitioned by
-   rental day and batch, payments by block of rental ids and batch); a
-   replayed batch overwrites only its own partitions, so no row is stored
-   twice;
-2. the affected days are the days of the stored current version and of the
-   new versions of each rental the batch touches (new versions, and rentals
-   of new payments), looked up in the current-state table by id block;
-3. the report is recomputed for the affected days only, from the rentals
-   falling on those days (day partitions of the history), their current
-   versions and their payments (id blocks);
+1. the batch's rows are added to a history (rentals by rental day and batch,
+   payments by batch); a replayed batch overwrites only what it wrote before,
+   so no row is stored twice;
+2. the affected days are those of every delivered version of each rental that
+   the batch touches (new versions, and rentals of new payments);
+3. the report is recomputed for the affected days only, from the rentals that
+   fall on those days in any version, with all their versions and payments;
 4. those rows replace the stored rows of the same days; days left without
    rentals disappear; ``rental_difference`` is recomputed over the merged
    report (one row per day), which corrects the day after each changed day;
 5. the merged report's ``rental_day`` key is checked and it is committed as
-   the next snapshot of the stored report;
-6. last, the batch's rentals are merged into the current-state table, so a
-   replay of the batch still sees the state from before it.
+   the next snapshot of the stored report.
 
 Every step is deterministic given the history up to the batch, so replaying
-a batch after a failure rewrites the same rows.  Dimension tables are read
+a batch after a failure rewrites the same rows.  Rentals and payments are
+looked up within the touched range of rental ids, which Parquet's statistics
+narrow to few files, since ids grow over time.  Dimension tables are read
 whole at each micro-batch.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from daybook.functions import day_of
-from daybook.plans.feeds import CurrentStateTable
 from daybook.plans.refresh import read_report, report_table
 from daybook.plans.report import REPORT_KEY, REPORT_SCHEMA, conform, daily_report
 from daybook.plans.store import validated_replace
-from daybook.session import run_folder
+from daybook.session import path_exists, run_folder
 from daybook.sources import SCHEMAS, FrameSources, read_sources
 from daybook.streaming.feeds import feed_stream
 
 _RENTAL_COLS = [f.name for f in SCHEMAS["rental"].fields]
 _PAYMENT_COLS = [f.name for f in SCHEMAS["payment"].fields]
 
-ID_BLOCK = 1_000_000
-
 __all__ = ["IncrementalReport", "daily_report_incremental", "read_report", "report_differences", "report_drift",
            "run_incremental_report"]
 
@@ -70,92 +64,57 @@ def _tagged_feeds(spark: SparkSession, feed: str, max_files: int | None) -> Data
 
 
 class IncrementalReport:
-    """The stored report under ``root`` plus what it was built from.
-
-    * ``history/rental``: every delivered rental row, partitioned by rental day
-      and batch (finds the rentals of a day by partition pruning);
-    * ``history/payment``: payments with a rental id, partitioned by block of
-      rental ids and batch (finds a rental's payments by partition pruning);
-    * ``state``: the current version of every rental, partitioned by block of
-      rental ids (finds the current versions of given rentals).
-    """
+    """The stored report under ``root`` plus the history of delivered rows it was built from."""
 
-    def __init__(self, spark: SparkSession, root: str, dims: str, block: int = ID_BLOCK):
+    def __init__(self, spark: SparkSession, root: str, dims: str):
         self.spark = spark
         self.root = root.rstrip("/")
         self.dims = dims
-        self.block = block
-        self.rental_history = f"{self.root}/history/rental"
-        self.payment_history = f"{self.root}/history/payment"
-        self.state = CurrentStateTable(spark, f"{self.root}/state", block)
-
-    def _blocks_of(self, ids: DataFrame) -> list[int]:
-        # the id blocks the given rentals fall in: bounded by the id range, not by the rows
-        return [r[0] for r in ids.select(F.floor(F.col("rental_id") / self.block)).distinct().collect()]
-
-    def _read_blocks(self, path: str, table: str, ids: DataFrame) -> DataFrame:
-        """Rows of a block-partitioned store whose rental is in ``ids`` (only their blocks are read)."""
-        cols = [f.name for f in SCHEMAS[table].fields]
-        blocks = self._blocks_of(ids)
-        if not blocks:
-            return self.spark.createDataFrame([], SCHEMAS[table])
-        try:
-            rows = self.spark.read.parquet(path).filter(F.col("id_block").isin(blocks)).select(*cols)
-        except AnalysisException:
-            return self.spark.createDataFrame([], SCHEMAS[table])
-        return rows.join(ids, "rental_id", "left_semi")
-
-    def _store_batch(self, batch: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
-        rentals = batch.filter(F.col("feed") == "rental").select(
-            *[F.col(f"r_{c}").alias(c) for c in _RENTAL_COLS]
-        )
-        payments = batch.filter(F.col("feed") == "payment").select(
-            *[F.col(f"p_{c}").alias(c) for c in _PAYMENT_COLS]
+
+    def _history(self, table: str) -> DataFrame:
+        """Every stored row of a feed; rentals have their ``rental_day`` as a partition."""
+        path = f"{self.root}/history/{table}"
+        schema = T.StructType([*SCHEMAS[table].fields, *([T.StructField("rental_day", T.DateType())] if table == "rental" else [])])
+        if not path_exists(self.spark, path):
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(path).select(*schema.names)
+
+    def _rows_of(self, table: str, ids: DataFrame) -> DataFrame:
+        """The stored rows of the rentals in ``ids`` (rental_id)."""
+        low, high = ids.agg(F.min("rental_id"), F.max("rental_id")).first()
+        return self._history(table).filter(F.col("rental_id").between(low, high)).join(ids, "rental_id", "left_semi")
+
+    def _store_batch(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Add a batch to the history; returns the rentals it touches."""
+        rentals, payments = (
+            batch.filter(F.col("feed") == feed).select(*[F.col(f"{feed[0]}_{c}").alias(c) for c in columns])
+            for feed, columns in (("rental", _RENTAL_COLS), ("payment", _PAYMENT_COLS))
         )
         (
             rentals.withColumn("rental_day", day_of("rental_date")).withColumn("batch_id", F.lit(batch_id))
             .repartition("rental_day")  # one file for each day
             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .partitionBy("rental_day", "batch_id").parquet(self.rental_history)
+            .partitionBy("rental_day", "batch_id").parquet(f"{self.root}/history/rental")
         )
         # a payment without a rental id can never join a rental: it is not kept
-        (
-            payments.filter(F.col("rental_id").isNotNull())
-            .withColumn("id_block", F.floor(F.col("rental_id") / self.block)).withColumn("batch_id", F.lit(batch_id))
-            .repartition("id_block")  # one file for each block
-            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .partitionBy("id_block", "batch_id").parquet(self.payment_history)
-        )
-        return rentals, payments
+        payments = payments.filter(F.col("rental_id").isNotNull())
+        payments.write.mode("overwrite").parquet(f"{self.root}/history/payment/batch_id={batch_id}")
+        return rentals.select("rental_id").unionByName(payments.select("rental_id")).distinct()
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Fold one micro-batch of tagged feed rows into the stored report."""
         spark = self.spark
         batch = batch.persist()
-        rentals, payments = self._store_batch(batch, batch_id)
-        touched = rentals.select("rental_id").unionByName(
-            payments.filter(F.col("rental_id").isNotNull()).select("rental_id")
-        ).distinct()
-        # versions of the touched rentals: stored current ones and the batch's
-        known = self.state.versions_of(touched).unionByName(rentals)
-        days = known.select(day_of("rental_date").alias("rental_day")).distinct()
-        day_list = [r["rental_day"] for r in days.collect()]  # bounded by the calendar span
+        touched = self._store_batch(batch, batch_id)
+        # bounded by the calendar span
+        day_list = [r[0] for r in self._rows_of("rental", touched).select("rental_day").distinct().collect()]
+        batch.unpersist()
         if not day_list:
-            self.state.merge(rentals)
-            batch.unpersist()
             return
         # the history is partitioned by rental day, so this reads only the affected days' files
-        try:
-            on_days = (
-                spark.read.parquet(self.rental_history).filter(_on_days("rental_day", day_list))
-                .select("rental_id").distinct()
-            )
-        except AnalysisException:
-            on_days = rentals.select("rental_id").distinct()
-        versions = self.state.versions_of(on_days).unionByName(
-            rentals.join(on_days, "rental_id", "left_semi")
-        )
-        pays = self._read_blocks(self.payment_history, "payment", on_days)
+        on_days = self._history("rental").filter(_on_days("rental_day", day_list)).select("rental_id").distinct()
+        versions = self._rows_of("rental", on_days).drop("rental_day")
+        pays = self._rows_of("payment", on_days)
         dims = read_sources(spark, self.dims)
         frames = {name: dims.table(name) for name in SCHEMAS if name not in ("rental", "payment")}
         frames.update(rental=versions, payment=pays)
@@ -170,9 +129,6 @@ class IncrementalReport:
         prev = F.lag("total_rentals").over(Window.orderBy(REPORT_KEY))
         merged = merged.withColumn("rental_difference", F.coalesce(F.col("total_rentals") - prev, F.lit(0)))
         validated_replace(table, conform(merged, REPORT_SCHEMA), REPORT_KEY)
-        # last: a replay of this batch still sees the state from before it
-        self.state.merge(rentals)
-        batch.unpersist()
 
 
 def run_incremental_report(spark: SparkSession, feed: str, dims: str, root: str, checkpoint: str,

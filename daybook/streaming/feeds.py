@@ -7,11 +7,10 @@ restarted without losing or double-counting rows.  Sinks:
 
 * append-only results use Spark's file sink, whose commit log makes each
   micro-batch's files visible exactly once;
-* running totals are written as per-batch change sets (``batch=<id>``
-  folders rewritten whole on a replay) and summed when read;
-* small complete results are written as a snapshot per batch;
-* the current-state merge upserts each micro-batch into a table partitioned
-  by blocks of rental ids, rewriting only the blocks the batch touches.
+* results over current versions are written as the records that each
+  micro-batch touched (``batch=<id>`` folders rewritten whole on a replay),
+  and readers take the latest row of each;
+* small complete results are written as a snapshot per batch.
 
 ``run_*`` functions start a query and return it; the ``stream_*`` query
 functions run the whole available feed once (``availableNow``) into a fresh
@@ -22,15 +21,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from daybook.functions import day_of, elapsed_micros
-from daybook.plans.feeds import CurrentStateTable
+from daybook.plans.feeds import current_versions, merge_versions
 from daybook.plans.store import SnapshotTable
 from daybook.session import run_folder
 from daybook.sources import SCHEMAS
-from daybook.streaming.state import version_changes, version_history
+from daybook.streaming.state import read_states, run_states
 
 
 def feed_stream(spark: SparkSession, folder: str, table: str, max_files: int | None = None) -> DataFrame:
@@ -55,59 +53,6 @@ def _start(df: DataFrame, checkpoint: str, *, mode: str, batch_fn=None, path: st
     return w.format("parquet").option("path", path).start()
 
 
-def _write_batch(folder: str):
-    """A foreachBatch sink writing each micro-batch to ``folder/batch=<id>``, rewritten whole on replay."""
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{folder}/batch={batch_id}")
-    return write
-
-
-def _read_batches(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
-    """All change sets under ``folder`` with their ``batch`` number (empty when there are none)."""
-    with_batch = T.StructType(list(schema.fields) + [T.StructField("batch", T.LongType())])
-    try:
-        return spark.read.schema(with_batch).parquet(folder)
-    except Exception:
-        return spark.createDataFrame([], with_batch)
-
-
-def _summed_changes(spark: SparkSession, folder: str, schema: T.StructType, key: str) -> DataFrame:
-    """Running totals per ``key``: the latest compacted base plus every later change set.
-
-    ``schema`` holds ``key`` and the summed measures.  A base written by
-    ``compact_changes`` records the last batch it covers; change sets up to
-    that batch are already in it and are skipped.
-    """
-    measures = [f.name for f in schema.fields if f.name != key]
-    base_table = SnapshotTable(spark, f"{folder}/_base")
-    through = -1
-    parts = []
-    if base_table.exists():
-        base = base_table.read()
-        through = base.agg(F.max("through_batch")).first()[0]
-        parts.append(base.select(key, *measures))
-    changes = _read_batches(spark, folder, schema).filter(F.col("batch") > through).select(key, *measures)
-    parts.append(changes)
-    rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-    return rows.groupBy(key).agg(*[F.sum(m).cast("bigint").alias(m) for m in measures])
-
-
-def compact_changes(spark: SparkSession, folder: str, schema: T.StructType, key: str) -> int:
-    """Fold every committed change set under ``folder`` into a new base snapshot.
-
-    Readers then read the base and only the change sets written after it.
-    Nothing is deleted: older change sets stay where they are and are skipped.
-    Returns the last batch the base covers (-1 when there is nothing to fold).
-    """
-    changes = _read_batches(spark, folder, schema)
-    last = changes.agg(F.max("batch")).first()[0]
-    if last is None:
-        return -1
-    totals = _summed_changes(spark, folder, schema, key).withColumn("through_batch", F.lit(last))
-    SnapshotTable(spark, f"{folder}/_base").replace(totals, -1)
-    return last
-
-
 # ---- exact re-delivery removal ------------------------------------------------
 
 
@@ -163,87 +108,51 @@ def stream_daily_payments(spark: SparkSession, source: str) -> DataFrame:
 
 # ---- rentals per day over current versions ------------------------------------
 
-_DAY_CHANGES = T.StructType([
-    T.StructField("rental_day", T.DateType()),
-    T.StructField("rentals", T.LongType()),
-    T.StructField("returned", T.LongType()),
-])
+DAILY_STATES = "rental_id long, version struct<last_update: timestamp_ntz, rental_day: date, is_returned: boolean>"
 
 
 def run_daily_rentals(spark: SparkSession, feed: str, out: str, checkpoint: str,
                       max_files: int | None = None, available_now: bool = True) -> StreamingQuery:
-    """Per rental day, current rentals and returned ones, as per-batch change sets under ``out``."""
-    rows = feed_stream(spark, feed, "rental", max_files).select(
-        "rental_id", "last_update",
-        day_of("rental_date").alias("rental_day"),
-        F.col("return_date").isNotNull().cast("int").alias("is_returned"),
-    )
-    history = version_history(rows, "rental_id", "last_update", ["rental_day", "is_returned"])
-    sink = _write_batch(out)
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        changes = version_changes(batch, "rental_id", ["rental_day", "is_returned"])
-        per_day = changes.groupBy("rental_day").agg(
-            F.sum("sign").cast("bigint").alias("rentals"),
-            F.sum(F.col("sign") * F.col("is_returned")).cast("bigint").alias("returned"),
-        )
-        sink(per_day, batch_id)
-
-    return _start(history, checkpoint, mode="update", batch_fn=publish, available_now=available_now)
+    """Keep the day of every rental and whether it is returned, by its newest version, under ``out``."""
+    version = F.struct("last_update", day_of("rental_date").alias("rental_day"), F.col("return_date").isNotNull().alias("is_returned"))
+    states = feed_stream(spark, feed, "rental", max_files).groupBy("rental_id").agg(F.max(version).alias("version"))
+    return run_states(states, out, checkpoint, available_now)
 
 
 def read_daily_rentals(spark: SparkSession, out: str) -> DataFrame:
-    """Sum of all committed change sets: the current counts per rental day."""
-    return _summed_changes(spark, out, _DAY_CHANGES, "rental_day").filter(F.col("rentals") > 0)
+    """Per rental day, current rentals and returned ones, by the rows seen so far."""
+    return read_states(spark, out, DAILY_STATES).groupBy("version.rental_day").agg(
+        F.count("*").alias("rentals"), F.count_if("version.is_returned").alias("returned")
+    )
 
 
 def stream_daily_rentals(spark: SparkSession, source: str) -> DataFrame:
     base = run_folder(spark, "stream_daily_rentals")
-    run_daily_rentals(spark, source, f"{base}/changes", f"{base}/checkpoint").awaitTermination()
-    return read_daily_rentals(spark, f"{base}/changes")
+    run_daily_rentals(spark, source, f"{base}/states", f"{base}/checkpoint").awaitTermination()
+    return read_daily_rentals(spark, f"{base}/states")
 
 
 # ---- open rentals per store ---------------------------------------------------
 
-_STORE_CHANGES = T.StructType([
-    T.StructField("store_id", T.LongType()),
-    T.StructField("rentals", T.LongType()),
-    T.StructField("open_rentals", T.LongType()),
-])
+STORE_STATES = "rental_id long, version struct<last_update: timestamp_ntz, inventory_id: long, is_open: boolean>"
 
 
-def run_open_rentals_by_store(spark: SparkSession, feed: str, inventory: DataFrame, out: str,
-                              checkpoint: str, max_files: int | None = None,
+def run_open_rentals_by_store(spark: SparkSession, feed: str, out: str, checkpoint: str, max_files: int | None = None,
                               available_now: bool = True) -> StreamingQuery:
-    """Per store of the rented copy: current rentals and those still out, as change sets under ``out``.
+    """Keep the copy of every rental and whether it is still out, by its newest version, under ``out``."""
+    version = F.struct("last_update", "inventory_id", F.col("return_date").isNull().alias("is_open"))
+    states = feed_stream(spark, feed, "rental", max_files).groupBy("rental_id").agg(F.max(version).alias("version"))
+    return run_states(states, out, checkpoint, available_now)
 
-    ``inventory`` is a static frame joined to the stream; a rental whose copy
-    is unknown is tracked with no store and counts nowhere.
-    """
-    stores = inventory.select("inventory_id", "store_id")
-    rows = (
-        feed_stream(spark, feed, "rental", max_files)
-        .join(stores, "inventory_id", "left")
-        .select("rental_id", "last_update", "store_id",
-                F.col("return_date").isNull().cast("int").alias("is_open"))
-    )
-    history = version_history(rows, "rental_id", "last_update", ["store_id", "is_open"])
-    sink = _write_batch(out)
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        changes = version_changes(batch, "rental_id", ["store_id", "is_open"])
-        per_store = changes.filter(F.col("store_id").isNotNull()).groupBy("store_id").agg(
-            F.sum("sign").cast("bigint").alias("rentals"),
-            F.sum(F.col("sign") * F.col("is_open")).cast("bigint").alias("open_rentals"),
-        )
-        sink(per_store, batch_id)
-
-    return _start(history, checkpoint, mode="update", batch_fn=publish, available_now=available_now)
 
-
-def read_open_rentals_by_store(spark: SparkSession, out: str) -> DataFrame:
-    """Sum of all committed change sets: current and open rentals per store."""
-    return _summed_changes(spark, out, _STORE_CHANGES, "store_id").filter(F.col("rentals") > 0)
+def read_open_rentals_by_store(spark: SparkSession, out: str, inventory: DataFrame) -> DataFrame:
+    """Per store of the rented copy, current and open rentals by the rows seen so far; unknown copies count nowhere."""
+    per_copy = read_states(spark, out, STORE_STATES).groupBy("version.inventory_id").agg(
+        F.count("*").alias("rentals"), F.count_if("version.is_open").alias("open_rentals")
+    )
+    return per_copy.join(inventory.select("inventory_id", "store_id"), "inventory_id").groupBy("store_id").agg(
+        F.sum("rentals").alias("rentals"), F.sum("open_rentals").alias("open_rentals")
+    )
 
 
 def stream_open_rentals_by_store(spark: SparkSession, source: str) -> DataFrame:
@@ -251,34 +160,22 @@ def stream_open_rentals_by_store(spark: SparkSession, source: str) -> DataFrame:
 
     base = run_folder(spark, "stream_open_rentals_by_store")
     inventory = load_table(spark, source, "inventory")
-    run_open_rentals_by_store(spark, source, inventory, f"{base}/changes", f"{base}/checkpoint").awaitTermination()
-    return read_open_rentals_by_store(spark, f"{base}/changes")
+    run_open_rentals_by_store(spark, source, f"{base}/states", f"{base}/checkpoint").awaitTermination()
+    return read_open_rentals_by_store(spark, f"{base}/states", inventory)
 
 
 # ---- current-state merge ------------------------------------------------------
 
 def run_rental_feed_merge(spark: SparkSession, feed: str, out: str, checkpoint: str,
                           max_files: int | None = None, available_now: bool = True) -> StreamingQuery:
-    """Upsert the rental feed into the current-state table at ``out``, keyed by ``rental_id``.
-
-    Each micro-batch is merged into the block-partitioned current-state
-    table (see ``CurrentStateTable``): only the id blocks the batch touches
-    are read and rewritten, and a version older than the stored one changes
-    nothing.  The merge is idempotent, so a replayed batch leaves the table
-    as it was.
-    """
-    table = CurrentStateTable(spark, out)
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        table.merge(batch)
-
-    return _start(feed_stream(spark, feed, "rental", max_files), checkpoint, mode="append", batch_fn=merge,
-                  available_now=available_now)
+    """Merge the rental feed into the current-state table at ``out``; a batch repeated after a stop changes nothing."""
+    return _start(feed_stream(spark, feed, "rental", max_files), checkpoint, mode="append", available_now=available_now,
+                  batch_fn=lambda batch, batch_id: merge_versions(batch, out, batch_id))
 
 
 def read_current_state(spark: SparkSession, out: str) -> DataFrame:
     """The current-state table: the newest version of every rental."""
-    return CurrentStateTable(spark, out).read()
+    return current_versions(spark, out)
 
 
 def rental_feed_stream_merge(spark: SparkSession, source: str) -> DataFrame:

@@ -1,12 +1,4 @@
-"""Streams over the current version of every rental: unpaid rentals and customer visits.
-
-Each job keeps one small row of state per rental in Spark's state store: its
-newest version and what else the job needs of it.  Late, repeated and older
-rows leave it as it should be whatever their order, so nothing has to be
-dropped by a watermark.  A micro-batch writes the rentals it touched to a
-folder of its own, whole again if it is repeated after a stop; readers take
-the latest row of each rental.
-"""
+"""Streams over the current version of every rental: unpaid rentals and customer visits."""
 
 from __future__ import annotations
 
@@ -14,31 +6,16 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from daybook.operators.versions import latest_version
 from daybook.plans.stages_sql import CURRENT_RENTALS
-from daybook.session import path_exists, run_folder
+from daybook.session import run_folder
 from daybook.sources import load_table
 from daybook.streaming.feeds import feed_stream
+from daybook.streaming.state import read_states, run_states
 
 _UNPAID = "rental_id long, version struct<last_update: timestamp_ntz, customer_id: long, rental_date: timestamp_ntz>, first_paid timestamp_ntz"
 _VISITS = "rental_id long, version struct<last_update: timestamp_ntz, customer_id: long, inventory_id: long, rental_date: timestamp_ntz>"
 
 
-def _run(states: DataFrame, out: str, checkpoint: str, available_now: bool) -> StreamingQuery:
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
-
-    writer = states.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write)
-    return (writer.trigger(availableNow=True) if available_now else writer).start()
-
-
-def _read(spark: SparkSession, out: str, schema: str) -> DataFrame:
-    """The latest state of each rental that the batches under ``out`` wrote."""
-    if not path_exists(spark, out):
-        return spark.createDataFrame([], schema)
-    return latest_version(spark.read.schema(f"{schema}, batch long").parquet(out), "rental_id", "batch").drop("batch")
-
-
 def run_unpaid_rentals(spark: SparkSession, feed: str, out: str, checkpoint: str, max_files: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Follow the rental and payment feeds; keep each rental's newest version and its first payment under ``out``."""
     rentals = feed_stream(spark, feed, "rental", max_files).select(
@@ -48,13 +25,13 @@ def run_unpaid_rentals(spark: SparkSession, feed: str, out: str, checkpoint: str
         "rental_id", F.lit(None).cast(rentals.schema["version"].dataType).alias("version"), F.col("payment_date").alias("paid_at")
     )
     states = rentals.unionAll(payments).groupBy("rental_id").agg(F.max("version").alias("version"), F.min("paid_at").alias("first_paid"))
-    return _run(states, out, checkpoint, available_now)
+    return run_states(states, out, checkpoint, available_now)
 
 
 def read_unpaid_rentals(spark: SparkSession, out: str, days: int = 7) -> DataFrame:
     """Rentals without a payment up to ``days`` whole days after they began, by the rows seen so far."""
     in_time = F.col("first_paid") <= F.col("version.rental_date") + F.expr(f"interval {int(days) * 24} hours")
-    return _read(spark, out, _UNPAID).filter(F.col("version").isNotNull() & ~F.coalesce(in_time, F.lit(False))).select(
+    return read_states(spark, out, _UNPAID).filter(F.col("version").isNotNull() & ~F.coalesce(in_time, F.lit(False))).select(
         "rental_id", "version.customer_id", "version.rental_date"
     )
 
@@ -74,7 +51,7 @@ WHERE NOT EXISTS (SELECT 1 FROM payment p WHERE p.rental_id = c.rental_id AND p.
 def run_customer_visits(spark: SparkSession, feed: str, out: str, checkpoint: str, max_files: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Follow the rental feed; keep each rental's newest version under ``out``."""
     version = F.struct("last_update", "customer_id", "inventory_id", "rental_date")
-    return _run(feed_stream(spark, feed, "rental", max_files).groupBy("rental_id").agg(F.max(version).alias("version")), out, checkpoint, available_now)
+    return run_states(feed_stream(spark, feed, "rental", max_files).groupBy("rental_id").agg(F.max(version).alias("version")), out, checkpoint, available_now)
 
 
 def visits(rentals: DataFrame, minutes: int = 60) -> DataFrame:
@@ -101,7 +78,7 @@ def visits(rentals: DataFrame, minutes: int = 60) -> DataFrame:
 def read_customer_visits(spark: SparkSession, out: str, inventory: DataFrame) -> DataFrame:
     """Visits by the rentals seen so far; a rental's store is that of its copy, NULL if unknown."""
     stores = inventory.select("inventory_id", "store_id")
-    return visits(_read(spark, out, _VISITS).select("version.*").join(stores, "inventory_id", "left"))
+    return visits(read_states(spark, out, _VISITS).select("version.*").join(stores, "inventory_id", "left"))
 
 
 def stream_customer_visits(spark: SparkSession, source: str) -> DataFrame:

@@ -1,68 +1,48 @@
-"""Keyed version tracking for feeds that re-deliver and update records.
-
-A record (a rental) may be delivered several times: exact re-deliveries, a
-newer version, or an older version arriving after a newer one.  Counts over
-*current* versions need, for every record touched by a micro-batch, the
-version that was current before the batch and the one current after it.
-
-``version_history`` is a streaming aggregation keyed by the record key that
-keeps, in Spark's checkpointed state store, the distinct deliveries of each
-record tagged with the micro-batch time at which they arrived (Structured
-Streaming evaluates ``current_timestamp()`` once per micro-batch and replays
-a batch with the same value).  In update mode each micro-batch emits the
-touched records with their history.
-
-``version_changes`` turns that output, inside ``foreachBatch``, into
-retractions (sign -1) of the previous current version and insertions (sign
-+1) of the new one.  Exact re-deliveries and versions older than the current
-one produce nothing, so summing ``sign`` per group gives exact counts over
-current versions, however the feed is split into batches.  Everything runs
-as built-in JVM expressions; no row is handed to Python.
+"""Streams that keep one small row of state for each record of a feed.
+
+A feed delivers a record several times: exact copies, newer versions, and
+older versions that arrive after newer ones.  A job keeps the newest version
+of each record, and what else it needs of it, as a streaming aggregation in
+Spark's state store.  Since that state is a maximum or a minimum, it doesn't
+depend on the order of arrival or on any clock, and nothing has to be dropped
+by a watermark.
+
+A micro-batch writes the records it touched to a folder of its own, which is
+written whole again if the batch is repeated after a stop.  Readers take the
+latest row of each record.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
+from daybook.operators.versions import latest_version
+from daybook.session import path_exists
 
-def version_history(stream: DataFrame, key: str, version: str, attrs: Sequence[str]) -> DataFrame:
-    """Per key, the set of (version, attrs..., arrival batch time) deliveries seen so far."""
-    stamped = stream.withColumn("_batch_time", F.current_timestamp())
-    delivery = F.struct(
-        F.col(version).alias("v"), *[F.col(a).alias(a) for a in attrs], F.col("_batch_time").alias("batch_time")
-    )
-    return stamped.groupBy(key).agg(F.collect_set(delivery).alias("history"))
 
+def run_states(states: DataFrame, out: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Start a streaming aggregation; each micro-batch's changed rows go to ``out``/batch=<number>."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
 
-def version_changes(history: DataFrame, key: str, attrs: Sequence[str]) -> DataFrame:
-    """Retractions and insertions implied by one micro-batch of ``version_history`` output.
+    writer = states.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write)
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
 
-    Output columns: ``key``, ``sign`` (-1 or +1) and ``attrs``.
-    """
-    now = F.array_max(F.transform("history", lambda d: d["batch_time"]))
 
-    def versions(hist):
-        return F.transform(hist, lambda d: F.struct(d["v"].alias("v"), *[d[a].alias(a) for a in attrs]))
+def read_states(spark: SparkSession, out: str, schema: str, key: str = "rental_id") -> DataFrame:
+    """The latest row of each record that the batches under ``out`` wrote; ``schema`` is that of their rows."""
+    if not path_exists(spark, out):
+        return spark.createDataFrame([], schema)
+    return latest_version(spark.read.schema(f"{schema}, batch long").parquet(out), key, "batch").drop("batch")
+
 
-    cur = F.array_max(versions(F.col("history")))
-    before = F.array_max(versions(F.filter("history", lambda d: d["batch_time"] < now)))
-    h = history.select(key, cur.alias("cur"), before.alias("before"))
-    changed = h.filter(F.col("before").isNull() | (F.col("before.v") < F.col("cur.v")))
-    out = changed.select(
-        key,
-        F.explode(
-            F.when(
-                F.col("before").isNull(),
-                F.array(F.struct(F.lit(1).alias("sign"), F.col("cur").alias("x"))),
-            ).otherwise(
-                F.array(
-                    F.struct(F.lit(-1).alias("sign"), F.col("before").alias("x")),
-                    F.struct(F.lit(1).alias("sign"), F.col("cur").alias("x")),
-                )
-            )
-        ).alias("c"),
-    )
-    return out.select(key, F.col("c.sign").alias("sign"), *[F.col(f"c.x.{a}").alias(a) for a in attrs])
+def compact_states(spark: SparkSession, out: str, schema: str, into: str, key: str = "rental_id") -> None:
+    """Write the latest row of each record to the new folder ``into``.
+
+    A stopped stream can go on there with its old checkpoint, since its next
+    batches have higher numbers.  Nothing under ``out`` is changed.
+    """
+    last = spark.read.schema("batch long").parquet(out).agg(F.max("batch")).first()[0]
+    read_states(spark, out, schema, key).write.parquet(f"{into}/batch={last or 0}")

@@ -1,7 +1,6 @@
 """Storing the report: validated full refresh, repeatability, key violations, current-state merge."""
 
 import datetime as dt
-from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -51,19 +50,26 @@ def test_uncommitted_snapshot_is_invisible(spark, scratch):
 
 
 def test_current_state_merge_keeps_newest_version(spark, scratch):
-    table = feeds.CurrentStateTable(spark, f"{scratch}/state", block=10)
     t1, t2 = dt.datetime(2024, 1, 1, 10), dt.datetime(2024, 1, 3, 10)
     open_v = (1, t1, 10, 5, None, 1, t1)
     closed_v = (1, t1, 10, 5, t2, 1, t2)
     other = (2, t1, 11, 6, None, None, t1)
-    far = (35, t1, 12, 7, None, 2, t1)  # another block, untouched by the second merge
-    schema = SCHEMAS["rental"]
-    table.merge(spark.createDataFrame([closed_v, other, far], schema))
-    table.merge(spark.createDataFrame([open_v, other], schema))  # an older version arrives late
-    assert sorted(tuple(r) for r in table.read().collect()) == [closed_v, other, far]
+    far = (35, t1, 12, 7, None, 2, t1)
+    table = f"{scratch}/state"
+
+    def merge(rows, batch):
+        feeds.merge_versions(spark.createDataFrame(rows, SCHEMAS["rental"]), table, batch)
+        return sorted(tuple(r) for r in feeds.current_versions(spark, table).collect())
+
+    assert merge([closed_v, other, far, open_v], 0) == [closed_v, other, far]
+    assert merge([open_v, other], 1) == [closed_v, other, far]  # an older version arrives late
     newer = (35, t1, 12, 7, t2, 2, t2)
-    table.merge(spark.createDataFrame([newer], schema))
-    assert sorted(tuple(r) for r in table.read().collect()) == [closed_v, other, newer]
+    for _ in range(2):  # as a batch that is repeated after a stop
+        assert merge([newer], 2) == [closed_v, other, newer]
+    feeds.rewrite_versions(spark, table, f"{scratch}/new")
+    table = f"{scratch}/new"
+    assert spark.read.parquet(table).count() == 3
+    assert merge([far], 3) == [closed_v, other, newer]
 
 
 def test_an_uncommitted_snapshot_does_not_block_the_next_run(spark, scratch):
@@ -74,22 +80,6 @@ def test_an_uncommitted_snapshot_does_not_block_the_next_run(spark, scratch):
     assert table.read().count() == 5
 
 
-def test_a_merge_that_stopped_before_its_commit_changes_nothing(spark, scratch):
-    table = feeds.CurrentStateTable(spark, scratch, block=10)
-    t = dt.datetime(2024, 1, 1)
-    rows = [(i, t, 1, 1, None, 1, t) for i in range(25)]
-    table.merge(spark.createDataFrame(rows, SCHEMAS["rental"]))
-    # blocks as an interrupted merge leaves them: written, with no entry in commits
-    half = spark.createDataFrame(rows[:3], SCHEMAS["rental"]).selectExpr("*", "'stopped' AS merge", "0L AS id_block")
-    half.write.mode("append").partitionBy("merge", "id_block").parquet(f"{scratch}/blocks")
-    assert sorted(tuple(r) for r in table.read().collect()) == rows
-    closed = (3, t, 1, 1, t, 1, dt.datetime(2024, 1, 2))
-    table.merge(spark.createDataFrame([closed], SCHEMAS["rental"]))
-    assert sorted(tuple(r) for r in table.read().collect()) == rows[:3] + [closed] + rows[4:]
-    # one file for each block of each merge
-    assert len([f for f in Path(scratch).glob("blocks/*/*/*.parquet") if "stopped" not in str(f)]) == 3 + 1
-
-
 def test_report_diff_lists_what_a_late_correction_changed(spark):
     t = "2024-01-01 10:00:00"
     rentals = [(1, t, None, 10, 1, 1), (2, "2024-01-02 10:00:00", None, 10, 2, 1)]

@@ -6,6 +6,7 @@ import pytest
 from daybook.plans import model
 from daybook.sources import load_table
 from daybook.streaming import feeds as streams
+from daybook.streaming.state import compact_states
 from oracle import spark_rows
 
 
@@ -84,9 +85,9 @@ def test_feed_merge_stream_equals_current_state(spark, sf001, feed, tmp_path):
 def test_open_rentals_by_store_stream(spark, sf001, feed, tmp_path):
     out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
     inv = load_table(spark, sf001, "inventory")
-    streams.run_open_rentals_by_store(spark, feed, inv, out, ck, max_files=3).awaitTermination()
-    streams.run_open_rentals_by_store(spark, feed, inv, out, ck, max_files=1).awaitTermination()
-    got = spark_rows(streams.read_open_rentals_by_store(spark, out))
+    streams.run_open_rentals_by_store(spark, feed, out, ck, max_files=3).awaitTermination()
+    streams.run_open_rentals_by_store(spark, feed, out, ck, max_files=1).awaitTermination()
+    got = spark_rows(streams.read_open_rentals_by_store(spark, out, inv))
     from pyspark.sql import functions as F
     d = model.data_of(spark, sf001)
     want = spark_rows(d.current_rentals.join(inv.select("inventory_id", "store_id"), "inventory_id")
@@ -135,8 +136,11 @@ def test_compaction_keeps_totals_and_later_batches_add_on(spark, sf001, tmp_path
     out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
     streams.run_daily_rentals(spark, str(feed), out, ck, max_files=1).awaitTermination()
     before = spark_rows(streams.read_daily_rentals(spark, out))
-    streams.compact_changes(spark, out, streams._DAY_CHANGES, "rental_day")
+    new = str(tmp_path / "new")
+    compact_states(spark, out, streams.DAILY_STATES, new)
+    out = new
     assert spark_rows(streams.read_daily_rentals(spark, out)) == before
+    assert spark.read.parquet(out).count() == spark.read.parquet(out).select("rental_id").distinct().count()
     for f in staged[2:]:
         shutil.copyfile(f, feed / f.split("/")[-1])
     streams.run_daily_rentals(spark, str(feed), out, ck, max_files=1).awaitTermination()
