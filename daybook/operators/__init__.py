@@ -6,14 +6,13 @@ from daybook.operators.ranking import (
     first_k_per_group,
     label_extremes,
 )
-from daybook.operators.series import calendar, count_entities_over, previous_present
+from daybook.operators.series import calendar, previous_present
 from daybook.operators.versions import distinct_by, latest_version
 
 __all__ = [
     "calendar",
     "chain_left_join",
     "competition_rank",
-    "count_entities_over",
     "distinct_by",
     "first_k_per_group",
     "label_extremes",

@@ -21,13 +21,3 @@ def calendar(spark, first_day: str, last_day: str, name: str = "day") -> DataFra
         F.explode(F.sequence(F.to_date(F.lit(first_day)), F.to_date(F.lit(last_day)))).alias(name)
     )
 
-
-def count_entities_over(df: DataFrame, group: list[str], entity: str, item: str, n: int,
-                        out: str) -> DataFrame:
-    """Per ``group``, the number of ``entity`` values with at least ``n`` distinct ``item`` values.
-
-    Two aggregations: distinct items per (group, entity), then a count of the
-    entities passing the threshold.  Groups with none have no row.
-    """
-    per_entity = df.groupBy(*group, entity).agg(F.count_distinct(item).alias("_items"))
-    return per_entity.filter(F.col("_items") >= n).groupBy(*group).agg(F.count(F.lit(1)).alias(out))

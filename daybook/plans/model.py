@@ -23,7 +23,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.functions import day_of
@@ -119,6 +119,12 @@ class RentalData:
             )
         )
 
+    def between(self, first_day: Column, last_day: Column) -> RentalData:
+        """The same data with the rental facts of some days only."""
+        other = RentalData(self.src)
+        other.facts = other.paid_rentals = self.facts.filter(F.col("rental_day").between(first_day, last_day))
+        return other
+
     def materialized(self) -> RentalData:
         """A copy whose ``facts`` are written once as Parquet under the shared checkpoint folder.
 
@@ -137,7 +143,7 @@ class RentalData:
         path = run_folder(spark, "facts")
         self.facts.write.parquet(path)
         other = RentalData(self.src)
-        other.facts = other.paid_rentals = spark.read.parquet(path)
+        other.facts = other.paid_rentals = spark.read.schema(self.facts.schema).parquet(path)
         other._materialized = True
         return other
 

@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from daybook.functions import integer_percent
 from daybook.operators import chain_left_join, label_extremes
 from daybook.plans import stages
-from daybook.plans.model import data_of
+from daybook.plans.model import RentalData, data_of
 
 REPORT_SCHEMA = T.StructType([
     T.StructField("rental_day", T.DateType()),
@@ -58,7 +58,10 @@ def report_stages(spark: SparkSession, source) -> tuple[DataFrame, list[DataFram
     copies a single time for the whole report.
     """
     d = data_of(spark, source).materialized()
-    revenue = stages.daily_revenue(spark, d)
+    return stages.daily_revenue(spark, d), _later_stages(spark, d)
+
+
+def _later_stages(spark: SparkSession, d: RentalData) -> list[DataFrame]:
     duration = stages.daily_duration_stats(spark, d).withColumnRenamed("total_rentals", "_r2_rentals")
     # Top and bottom category come from one aggregation of the same counts.
     cat = label_extremes(
@@ -75,7 +78,7 @@ def report_stages(spark: SparkSession, source) -> tuple[DataFrame, list[DataFram
     # The idle-staff row has no day and never matches a report day.
     staff = stages.daily_top_staff(spark, d).filter(F.col("rental_day").isNotNull())
     multi = stages.daily_multi_film_customers(spark, d)
-    return revenue, [duration, top_cat, bottom_cat, movie, city, rating, activity, staff, multi]
+    return [duration, top_cat, bottom_cat, movie, city, rating, activity, staff, multi]
 
 
 def daily_report(spark: SparkSession, source) -> DataFrame:
@@ -124,16 +127,15 @@ def daily_report_range(spark: SparkSession, source, first_day: date | str = "202
                        last_day: date | str = "2025-03-31") -> DataFrame:
     """The report's rows for ``first_day`` to ``last_day`` inclusive, equal to the full report's.
 
-    The stages after the first are per-day aggregates, so they are filtered to
-    the range before the chain; the filter is on their grouping key and reaches
-    the scan of the rental facts.  The first stage keeps every day until its
-    lag is taken, so the first day's ``rental_difference`` is still measured
-    against the previous day present in the whole history.
+    Only rentals of these days are written for the stages after the first and
+    read by them.  The first stage is computed over every day, since the first
+    day's ``rental_difference`` is measured against the day before it in the
+    whole history.
     """
     lo, hi = F.lit(str(first_day)).cast("date"), F.lit(str(last_day)).cast("date")
-    first, later = report_stages(spark, source)
-    in_range = [stage.filter(F.col(REPORT_KEY).between(lo, hi)) for stage in later]
-    return _assemble(first, in_range).filter(F.col(REPORT_KEY).between(lo, hi))
+    d = data_of(spark, source)
+    first = stages.daily_revenue(spark, d).filter(F.col(REPORT_KEY).between(lo, hi))
+    return _assemble(first, _later_stages(spark, d.between(lo, hi).materialized()))
 
 
 def key_violations(report: DataFrame, key: str = REPORT_KEY) -> DataFrame:

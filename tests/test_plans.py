@@ -1,8 +1,11 @@
 """Plan shape: no Python in the report's plan, no cartesian products, pushed-down scans."""
 
+from itertools import count
+
 import pytest
 
 import fixtures
+from daybook import session
 from daybook.plans import report, stages, trends
 from daybook.plans.model import data_of
 
@@ -30,6 +33,17 @@ def test_scan_reads_only_needed_columns(spark, sf001):
     assert rental_scan and all("customer_id" not in line for line in rental_scan)
 
 
-def test_range_filter_reaches_the_stages(spark):
-    df = report.daily_report_range(spark, fixtures.build(spark), "2024-01-02", "2024-01-05")
-    assert df.count() == 2
+def test_a_range_of_the_report_writes_only_its_days(spark, tmp_path, monkeypatch):
+    folders, numbers = [], count()
+
+    def folder(_, job):
+        folders.append(str(tmp_path / f"{job}-{next(numbers)}"))
+        return folders[-1]
+
+    monkeypatch.setattr(session, "run_folder", folder)
+    whole = {r.rental_day: r for r in report.daily_report(spark, fixtures.build(spark)).collect()}
+    folders.clear()
+    found = report.daily_report_range(spark, fixtures.build(spark), "2024-01-02", "2024-01-05").collect()
+    assert len(found) == 2 and all(whole[r.rental_day] == r for r in found)
+    (written,) = folders
+    assert {str(r.rental_day) for r in spark.read.parquet(written).select("rental_day").collect()} == {"2024-01-02", "2024-01-05"}
