@@ -13,52 +13,63 @@ Everything runs on DataFrame functions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.llm.components import stored
 from daybook.session import run_folder
 
-#: Cuts behind white space, and behind each letter and stop of scripts that put no space between words.
-#: The first condition only turns most letters away quickly.
-WORD_END = (
-    r"(?<=[^!-\u009f\u00a1-\u0dff])"
-    r"(?<=[\s\u00a0\u3000\u3002\uff01\uff1f\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\x{20000}-\x{3ffff}])"
-    r"(?=[^\s\u00a0\u3000])"
-)
+#: Characters inside a word.  White space ends one, and so does each letter of scripts that put no space between words.
+_INSIDE = r"!-\u009f\u00a1-\u0dff"
+
+#: A word with the white space behind it.
+WORD = rf"[{_INSIDE}]*+[^{_INSIDE}][\s\u00a0]*+|[{_INSIDE}]++"
 
-#: Words, with the space behind them, that end a line by themselves.
-LINE_END = r"\n|[.!?] |[\u3002\uff01\uff1f]"
+#: Cuts behind a line break and at the end of a sentence.
+LINE_END = r"(?<=\n|[.!?] |[\u3002\uff01\uff1f])"
 
 #: No line has more words than this, so that 50 words hold ``WINDOW`` whole lines.
 LINE_WORDS = 12
 
+#: Finds lines that may have more words.
+LONG_LINE = rf"(?:[{_INSIDE}]*+[^{_INSIDE}]){{{LINE_WORDS}}}"
+
 WINDOW = 3
 
 #: Repeated passages of fewer characters are left alone: short phrases recur by chance.
 MIN_CHARS = 40
 
 
-def _with_lines(documents: DataFrame) -> DataFrame:
-    """``documents`` with the ``lines`` of ``text`` in its place; they join to the same text."""
-    kept = [c for c in documents.columns if c != "text"]
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is computed once."""
+    return F.get(F.transform(F.array(value), use), 0)
 
-    # a rank holds this above the position, so that ranks differ and the first of equal words is the smallest
-    def hashed(word: Column, n: Column) -> Column:
-        return F.when(word.rlike(LINE_END) | (n == F.size("words") - 1), F.lit(-(1 << 31))).otherwise(F.hash(word))
 
-    smallest = F.transform("ranks", lambda _, n: F.array_min(F.slice("ranks", n + 1, LINE_WORDS)))
+def _shorter_lines(line: Column) -> Column:
+    """A long line cut behind the word with the smallest hash of every ``LINE_WORDS`` words in a row."""
+    # a rank holds the hash above the position, so that ranks differ and the first of equal words is the smallest
+    def ranks(words: Column) -> Column:
+        last = F.size(words) - 1
+        return F.transform(words, lambda word, n: F.shiftleft(F.when(n == last, F.lit(-(1 << 31))).otherwise(F.hash(word)).cast("long"), 32) + n)
 
-    def start(n: Column) -> Column:
-        return F.coalesce(F.get("ends", n - 1) + 1, F.lit(0))
+    def cut(words: Column) -> Column:
+        smallest = _let(ranks(words), lambda r: F.array_distinct(F.transform(r, lambda _, n: F.array_min(F.slice(r, n + 1, LINE_WORDS)))))
+        ends = F.transform(smallest, lambda r: r.bitwiseAND(F.lit(0xFFFFFFFF)).cast("int"))
+
+        def lines(ends: Column) -> Column:
+            start = lambda n: F.coalesce(F.get(ends, n - 1) + 1, F.lit(0))
+            return F.transform(ends, lambda end, n: F.array_join(F.slice(words, start(n) + 1, end - start(n) + 1), ""))
+
+        return _let(ends, lines)
+
+    return _let(F.regexp_extract_all(line, F.lit(WORD), F.lit(0)), cut)
 
-    # each step is a column of its own, which is computed once for a text
-    return (
-        documents.select(*kept, F.split("text", WORD_END).alias("words"))
-        .select(*kept, "words", F.transform("words", lambda word, n: F.shiftleft(hashed(word, n).cast("long"), 32) + n).alias("ranks"))
-        .select(*kept, "words", F.transform(F.array_distinct(smallest), lambda r: r.bitwiseAND(F.lit(0xFFFFFFFF)).cast("int")).alias("ends"))
-        .select(*kept, F.transform("ends", lambda end, n: F.array_join(F.slice("words", start(n) + 1, end - start(n) + 1), "")).alias("lines"))
-    )
+
+def _lines(text: Column) -> Column:
+    """The lines of a text; they join to the same text."""
+    return F.flatten(F.transform(F.split(text, LINE_END), lambda line: F.when(line.rlike(LONG_LINE), _shorter_lines(line)).otherwise(F.array(line))))
 
 
 def _visible(line: Column) -> Column:
@@ -66,27 +77,28 @@ def _visible(line: Column) -> Column:
 
 
 def _windows(documents: DataFrame, window: int) -> DataFrame:
-    """(doc_id, row, position, last, hash_1, hash_2) of every window; blank lines stand in none."""
-    trimmed = F.transform("lines", lambda line, n: F.struct(n.alias("n"), _visible(line).alias("line")))
-    hashed = _with_lines(documents).select("doc_id", "row", F.transform(F.filter(trimmed, lambda x: x.line != ""), lambda x: F.struct(
-        x.n.alias("n"), F.xxhash64(x.line).alias("a"), F.xxhash64(F.lit(1), x.line).alias("b"),
-    )).alias("lines"))
+    """(doc_id, row, position, hash_1, hash_2) of every window, by its first line's place among those that aren't blank."""
+    visible = F.filter(F.transform(_lines(F.col("text")), _visible), lambda line: line != "")
+    hashed = documents.select("doc_id", "row", F.transform(visible, lambda line: F.xxhash64(line)).alias("lines"))
     count = F.greatest(F.size("lines") - (window - 1), F.lit(0))
     at = [F.col(f"at.{n}") for n in range(window)]
-    return (
-        hashed.select("doc_id", "row", F.explode(F.arrays_zip(*(F.slice("lines", n + 1, count).alias(str(n)) for n in range(window)))).alias("at"))
-        .select(
-            "doc_id", "row", at[0]["n"].alias("position"), at[-1]["n"].alias("last"),
-            F.xxhash64(*(x["a"] for x in at)).alias("hash_1"), F.xxhash64(*(x["b"] for x in at)).alias("hash_2"),
-        )
-    )
+    return hashed.select(
+        "doc_id", "row", F.posexplode(F.arrays_zip(*(F.slice("lines", n + 1, count).alias(str(n)) for n in range(window)))).alias("position", "at")
+    ).select("doc_id", "row", "position", F.xxhash64(*at).alias("hash_1"), F.hash(*at).alias("hash_2"))
 
 
 def _passages(covered: Column, lines: Column, min_chars: int) -> Column:
-    """(first, last) of every unbroken run of the sorted positions ``covered`` with ``min_chars`` visible characters."""
+    """(first, last) line of every unbroken run of ``covered`` places with ``min_chars`` visible characters.
+
+    ``covered`` are sorted places among the lines that aren't blank.
+    """
+    places = F.filter(F.sequence(F.lit(0), F.size(lines) - 1), lambda n: _visible(F.get(lines, n)) != "")
     first = F.filter(covered, lambda at, n: F.coalesce(F.get(covered, n - 1) != at - 1, F.lit(True)))
     last = F.filter(covered, lambda at, n: F.coalesce(F.get(covered, n + 1) != at + 1, F.lit(True)))
-    return F.filter(F.arrays_zip(first.alias("first"), last.alias("last")), lambda run: F.aggregate(
+    runs = _let(places, lambda places: F.transform(F.arrays_zip(first.alias("first"), last.alias("last")), lambda run: F.struct(
+        F.get(places, run["first"]).alias("first"), F.get(places, run["last"]).alias("last")
+    )))
+    return F.filter(runs, lambda run: F.aggregate(
         F.slice(lines, run["first"] + 1, run["last"] - run["first"] + 1), F.lit(0), lambda size, line: size + F.length(_visible(line))
     ) >= min_chars)
 
@@ -112,8 +124,7 @@ def remove_repeated_lines(documents: DataFrame, folder: str, window: int = WINDO
     as one occurrence.  ``folder`` takes intermediate results and must be
     shared by all executors.
     """
-    keys = documents.select("doc_id", F.xxhash64("text").alias("row"), "text")
-    windows = stored(_windows(keys, window), f"{folder}/windows")
+    windows = stored(_windows(documents.select("doc_id", F.hash("text").alias("row"), "text"), window), f"{folder}/windows")
     # most windows occur once; a count by one hash turns them away
     repeated = windows.groupBy("hash_1").agg(F.count("*").alias("n")).where("n > 1").select("hash_1")
     windows = stored(windows.join(repeated, "hash_1", "left_semi"), f"{folder}/repeated")
@@ -121,19 +132,20 @@ def remove_repeated_lines(documents: DataFrame, folder: str, window: int = WINDO
     earliest = windows.groupBy("hash_1", "hash_2").agg(F.min(place).alias("earliest"))
     marked = (
         windows.join(earliest, ["hash_1", "hash_2"]).where(place != F.col("earliest"))
-        .groupBy("doc_id", "row").agg(F.collect_set(F.struct("position", "last")).alias("spans"))
+        .groupBy("doc_id", "row").agg(F.collect_set("position").alias("starts"))
     )
-    # spans of a document merge into the set of its covered positions
-    covered = marked.select(
-        F.col("doc_id").alias("marked_id"), F.col("row").alias("marked_row"),
-        F.array_sort(F.array_distinct(F.flatten(F.transform("spans", lambda s: F.sequence(s.position, s.last))))).alias("covered"),
+    # windows of a document merge into the set of places they cover
+    covered = marked.select("doc_id", "row", F.array_sort(F.array_distinct(F.flatten(
+        F.transform("starts", lambda at: F.sequence(at, at + (window - 1)))
+    ))).alias("covered"))
+    # a document's columns stay together, whatever their names
+    rows = documents.select(F.struct(*(documents[c] for c in documents.columns)).alias("document"))
+    joined = rows.join(
+        covered, F.col("document.doc_id").eqNullSafe(F.col("doc_id")) & (F.hash("document.text") == F.col("row")), "left"
     )
-    joined = documents.join(
-        covered, documents["doc_id"].eqNullSafe(F.col("marked_id")) & (F.xxhash64(documents["text"]) == F.col("marked_row")), "left"
-    )
-
-    marked_text = F.when(F.col("covered").isNotNull(), documents["text"])
-    passages = _with_lines(joined.select(F.struct(*(documents[c] for c in documents.columns)).alias("document"), "covered", marked_text.alias("text"))).select(
+    lines = F.when(F.col("covered").isNotNull(), _lines(F.col("document.text")))
+    # each step is a column of its own, which is computed once for a text
+    passages = joined.select("document", "covered", lines.alias("lines")).select(
         "document", "lines", _passages(F.col("covered"), F.col("lines"), min_chars).alias("passages")
     )
     changed = F.array(_without(F.col("passages"), F.col("lines")))

@@ -161,3 +161,12 @@ def test_contained_items(spark, documents):
         assert sorted(map(tuple, got)) == want
     assert decontaminate.contained_items(documents(texts), table.limit(0)).count() == 0
     assert decontaminate.remove_contaminated(documents(texts), table).count() == len(texts) - len({d for d, *_ in want})
+
+
+def test_line_dedup_keeps_columns_of_any_name(documents, scratch):
+    passage = "The first of these lines is long.\nThe second line is long too.\nA third line ends the passage.\n"
+    table = documents([passage + "One.", passage + "Two.", passage + "Three."])
+    for name in ("covered", "row", "lines", "document", "position", "hash_1"):
+        table = table.withColumn(name, table.doc_id)
+    got = {r.doc_id: r for r in line_dedup.remove_repeated_lines(table, scratch).collect()}
+    assert got[0].text == passage + "One." and got[1].text == "Two." and got[2].text == "Three." and got[2].covered == got[2].row == 2
