@@ -66,6 +66,43 @@ def test_languages(spark):
     assert {r.lang_pred for r in nothing} == {"und"}
 
 
+def cross_parse(text, sample):
+    """Phrases of greedy longest matches, by plain substring search."""
+    letters = lambda t: "".join(c if c.isalpha() else " " for c in t.lower())
+    text, sample, count, start = letters(text), letters(sample), 0, 0
+    while start < len(text):
+        size = 1
+        while start + size < len(text) and text[start : start + size + 1] in sample:
+            size += 1
+        start, count = start + size, count + 1
+    return count
+
+
+def test_phrases_match_a_substring_search_in_large_alphabets():
+    rng = random.Random(6)
+    # made-up texts in two scripts of thousands of letters
+    scripts = {"aa": range(0x4E00, 0x9000), "bb": range(0xAC00, 0xD700)}
+    samples = {lang: "".join(chr(rng.choice(letters)) for _ in range(8000)) for lang, letters in scripts.items()}
+    samples["cc"] = " ".join(rng.choices(CALM, k=300))
+    parser = language.fit(samples)
+    assert parser.states.nbytes + parser.targets.nbytes < 5_000_000
+    texts = [samples["aa"][50:200] + "x", samples["bb"][9:30] + samples["bb"][:40], "the old table 12 stood", "1", " ".join(rng.choices(CALM, k=40))]
+    # all letters of the texts but "x" are known to some language, and no text is longer than a segment
+    assert parser.phrases(texts).tolist() == [[cross_parse(t, samples[lang]) for lang in ("aa", "bb", "cc")] for t in texts]
+
+
+def test_language_training_takes_whole_texts(spark):
+    end = " zum schluss kommen noch woerter"
+    rows = [(1, "the old table " * 100 + end, "en"), (1, "a", "en"), (2, "das alte holz " * 5000, "de"), (3, None, "de"), (4, "", "xx"), (5, "le bois", None)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    parser = language.train(table)
+    assert parser.languages == ["de", "en"]  # the only text of a language is taken whatever its length
+    assert parser.phrases([end])[0][1] == 1  # the end of a text is learned too
+    assert language.train(table.limit(0)).languages == []
+    same = language.fit({"b": "one text", "a": "one text"})
+    assert [found for found, _ in same.predict(["text", "text"])] == ["a", "a"]
+
+
 def test_archives_round_trip(spark, scratch):
     page = "<p>" + "é long page " * 20
     rows = [(5, "http://a.example/x", page), (2, "http://b.example/y?q=1", page), (7, None, page), (2, "http://b.example/y?q=1", page),
