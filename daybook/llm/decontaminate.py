@@ -5,7 +5,8 @@ in one document.  The items are divided by size.  Each size has its own
 MinHash sketch, the item's smallest shingle hashes, just long enough that a
 document holding the required share of the shingles holds one of the sketch.
 Documents are searched for sketch values only, whatever their own length, and
-each candidate is then verified on all shingles of the item.
+each candidate is then verified on all shingles of the item.  An item of
+fewer than five words is searched for as one sequence of all its words.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daybook.llm.hashing import HASH_CHARS, LETTERS, shingle_hashes, shingle_sets, word_hashes
+from daybook.llm.hashing import HASH_CHARS, LETTERS, letter_bytes, shingle_hashes, word_hashes
 from daybook.llm.pieces import text_blocks
 
 WIDTH = 5
@@ -58,7 +59,7 @@ class ItemIndex:
         steps = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
         pairs = np.unique(texts * len(self.sets) + self.owners[np.repeat(first, count) + steps])
         own, text_of_own = None, -1
-        for text, item in zip((pairs // max(1, len(self.sets))).tolist(), (pairs % max(1, len(self.sets))).tolist()):
+        for text, item in zip((pairs // len(self.sets)).tolist(), (pairs % len(self.sets)).tolist()):
             if text != text_of_own:
                 own, text_of_own = np.unique(hashes[bounds[text] : bounds[text + 1]]), text
             wanted = self.sets[item]
@@ -67,19 +68,22 @@ class ItemIndex:
                 yield text, item, found
 
 
-def _blocks(items: DataFrame, size: int) -> Iterator[tuple[list[int], list[np.ndarray]]]:
-    """Items of about ``size`` shingles at a time, fetched partition by partition."""
-    ids, sets, held = [], [], 0
+def _blocks(items: DataFrame, size: int) -> Iterator[dict[int, tuple[list[int], list[np.ndarray]]]]:
+    """Items of about ``size`` shingles at a time, by the words in a shingle, fetched partition by partition."""
+    block, held = {}, 0
     for row in items.select(F.col("item_id").cast("long"), "text").toLocalIterator():
-        found = shingle_sets([(row[1] or "").lower()], WIDTH, LETTERS, short=False)[0]
-        if len(found):
-            ids.append(row[0])
-            sets.append(found)
-            held += len(found)
+        words, bounds = word_hashes([letter_bytes(row[1] or "")], LETTERS)
+        if not len(words):
+            continue
+        width = min(len(words), WIDTH)
+        ids, sets = block.setdefault(width, ([], []))
+        ids.append(row[0])
+        sets.append(np.unique(shingle_hashes(words, bounds, width, short=False)[0]))
+        held += len(sets[-1])
         if held >= size:
-            yield ids, sets
-            ids, sets, held = [], [], 0
-    yield ids, sets
+            yield block
+            block, held = {}, 0
+    yield block
 
 
 def contained_items(
@@ -88,28 +92,31 @@ def contained_items(
     """(doc_id, item_id, n_shingles, n_found) for each item contained in a document.
 
     Words are runs of letters and digits in lower case, so punctuation and
-    line breaks do not matter.  Items of fewer than five words have no shingle
-    and are never reported, nor are null or empty texts.  The items are the
-    stated query set: every document is searched once per ``pass_shingles``
-    of them.  Repeated rows on either side give repeated results.
+    line breaks do not matter.  An item of fewer than five words counts as one
+    shingle and must occur as a whole, so a one-word item is found wherever
+    its word stands.  Items and documents without words are never reported.
+    The items are the stated query set: every document is searched once per
+    ``pass_shingles`` of them.  Repeated rows on either side give repeated
+    results.
     """
     context = documents.sparkSession.sparkContext
     documents = documents.select(F.col("doc_id").cast("long"), "text")
     found = None
-    for ids, sets in _blocks(items, pass_shingles):
-        block = context.broadcast((ids, sets))
+    for items_by_width in _blocks(items, pass_shingles):
+        block = context.broadcast(items_by_width)
 
         def run(batches: Iterator[pa.RecordBatch], block=block) -> Iterator[pa.RecordBatch]:
-            index = ItemIndex(*block.value, percent)
+            indexes = {width: ItemIndex(*own, percent) for width, own in block.value.items()}
             for doc_ids, texts in text_blocks(batches, HASH_CHARS):
-                words = word_hashes([t.lower().encode() for t in texts], LETTERS)
-                hits = list(index.search(*shingle_hashes(*words, WIDTH, short=False))) if index.sets else []
-                yield pa.RecordBatch.from_pydict({
-                    "doc_id": pa.array([doc_ids[t] for t, _, _ in hits], pa.int64()),
-                    "item_id": pa.array([index.item_ids[i] for _, i, _ in hits], pa.int64()),
-                    "n_shingles": pa.array([len(index.sets[i]) for _, i, _ in hits], pa.int64()),
-                    "n_found": pa.array([n for _, _, n in hits], pa.int64()),
-                })
+                words = word_hashes(list(map(letter_bytes, texts)), LETTERS)
+                for width, index in indexes.items():
+                    hits = list(index.search(*shingle_hashes(*words, width, short=False)))
+                    yield pa.RecordBatch.from_pydict({
+                        "doc_id": pa.array([doc_ids[t] for t, _, _ in hits], pa.int64()),
+                        "item_id": pa.array([index.item_ids[i] for _, i, _ in hits], pa.int64()),
+                        "n_shingles": pa.array([len(index.sets[i]) for _, i, _ in hits], pa.int64()),
+                        "n_found": pa.array([n for _, _, n in hits], pa.int64()),
+                    })
 
         part = documents.mapInArrow(run, MATCHES_SCHEMA)
         found = part if found is None else found.unionAll(part)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 
 #: Characters of text hashed together; the work arrays take about 60 bytes per character.
@@ -21,10 +23,19 @@ def _byte_values(separators: bytes) -> np.ndarray:
 
 #: Words are what lies between ASCII white space.
 SPACED = _byte_values(b" \t\n\x0b\x0c\r")
-#: Words are runs of letters and digits; every character beyond ASCII counts as a letter.
+#: Words are runs of letters and digits; every character beyond ASCII counts as a letter, so see ``letter_bytes``.
 LETTERS = _byte_values(bytes(b for b in range(128) if not chr(b).isalnum()))
 
 
+#: Punctuation, symbols and spaces beyond ASCII: Latin-1, the general, CJK and full-width blocks.
+_MARKS = re.compile("[\u0080-\u00a9\u00ab-\u00b4\u00b6-\u00b9\u00bb-\u00bf\u00d7\u00f7\u2000-\u200a\u200e-\u206f\u3000-\u3004\u3008-\u3020\u30fb\uff00-\uff0f\uff1a-\uff20\uff3b-\uff40\uff5b-\uff65]+")
+
+
+def letter_bytes(text: str) -> bytes:
+    """``text`` in lower case for hashing by ``LETTERS``, with marks beyond ASCII, such as curly quotes, as spaces."""
+    return (text if text.isascii() else _MARKS.sub(" ", text)).lower().encode()
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread the bits of 64-bit integers."""
     x = (x ^ (x >> np.uint64(33))) * _MIX_1
@@ -95,7 +106,7 @@ def shingle_hashes(words: np.ndarray, bounds: np.ndarray, width: int, short: boo
     return out, out_bounds
 
 
-def shingle_sets(texts: list[str], width: int, values: np.ndarray = SPACED, short: bool = True) -> list[np.ndarray]:
-    """The sorted distinct shingle hashes of each text."""
-    hashes, bounds = shingle_hashes(*word_hashes([t.encode() for t in texts], values), width, short)
+def shingle_sets(texts: list[str], width: int) -> list[np.ndarray]:
+    """The sorted distinct hashes of each text's shingles; a text of fewer words has one of its whole sequence."""
+    hashes, bounds = shingle_hashes(*word_hashes([t.encode() for t in texts]), width, short=True)
     return [np.unique(hashes[a:b]) for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist())]

@@ -139,8 +139,8 @@ def test_a_long_menu_of_short_lines(documents, scratch):
 
 def test_contained_items(spark, documents):
     rng = random.Random(8)
-    items = [prose(rng, rng.randint(5, 60)) for _ in range(40)] + ["four words are few", None, ""]
-    texts = [None, "", "short"]
+    items = [prose(rng, rng.randint(5, 60)) for _ in range(40)] + ["four words are few", "word", "four words", None, ""]
+    texts = [None, "", "short", "Only “four words” are few.", "Here, four words\nare few!", "a word"]
     for item in items[:40]:
         before, after = prose(rng, rng.randint(0, 3000)), prose(rng, 50)
         texts.append(f"{before}\n{edited(rng, item, rng.randint(0, 2)).upper()} {after}")
@@ -148,14 +148,19 @@ def test_contained_items(spark, documents):
 
     def words(text):
         found = "".join(c if c.isalnum() else " " for c in (text or "").lower()).split()
-        return set(zip(*(found[n:] for n in range(5))))
-
-    want = sorted(
-        (d, i, len(words(item)), len(words(item) & words(text)))
-        for d, text in enumerate(texts) for i, item in enumerate(items)
-        if words(item) and 100 * len(words(item) & words(text)) >= 80 * len(words(item))
-    )
-    assert 10 < len(want) < 40
+        return lambda width: set(zip(*(found[n:] for n in range(width)))), len(found)
+
+    want = []
+    for i, item in enumerate(items):
+        shingled, size = words(item)
+        wanted = shingled(min(size, 5)) if size else set()
+        for d, text in enumerate(texts):
+            found = len(wanted & words(text)[0](min(size, 5))) if size else 0
+            if wanted and 100 * found >= 80 * len(wanted):
+                want.append((d, i, len(wanted), found))
+    want.sort()
+    assert [(d, i) for d, i, _, _ in want if i >= 40] == [(3, 40), (3, 42), (4, 40), (4, 42), (5, 41)]
+    assert 10 < len(want) < 45
     for size in (decontaminate.PASS_SHINGLES, 300):
         got = decontaminate.contained_items(documents(texts), table, pass_shingles=size).collect()
         assert sorted(map(tuple, got)) == want
