@@ -95,7 +95,8 @@ def train(sample: DataFrame) -> Discriminant:
             for label in (0, 1):
                 own = x[np.array(labels) == label]
                 sums[label] += own.T @ own
-        yield pa.RecordBatch.from_pydict({"sums": pa.array([sums.tobytes()], pa.binary())})
+        if sums.any():
+            yield pa.RecordBatch.from_pydict({"sums": pa.array([sums.tobytes()], pa.binary())})
 
     parts = sample.mapInArrow(run, "sums binary").toArrow()["sums"].to_pylist()
     sums = sum((np.frombuffer(p).reshape(2, 1 + size, 1 + size) for p in parts), np.zeros((2, 1 + size, 1 + size)))
