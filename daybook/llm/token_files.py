@@ -15,14 +15,16 @@ its bitmap in whole runs of 64 bytes, and its directory (u64 per run).
 
 from __future__ import annotations
 
+import json
 import os
 import uuid
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyarrow import fs
 from pyspark import SparkFiles, TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -109,6 +111,25 @@ class TokenFile:
         return int(self.slice(place, place + 1)[0])
 
 
+def _word_cutter(tokenizer) -> Callable[[str], list[str]]:
+    """A function that cuts a piece of text where the vocabulary itself cuts it, so that each part can be encoded alone.
+
+    This needs a vocabulary that keeps the matches of a pattern as words, and
+    a piece in ASCII, which no normal form changes once it is normalised.
+    Other pieces stay whole, as do those that may hold an added token.
+    """
+    settings = json.loads(tokenizer.to_str())
+    steps = settings["pre_tokenizer"] or {}
+    first = steps.get("pretokenizers", [steps])[0]
+    pattern = first.get("pattern", {}).get("Regex")
+    if not (pattern and first["type"] == "Split" and first["behavior"] == "Removed" and first["invert"]):
+        return lambda piece: [piece]
+    words = regex.compile(pattern).findall
+    added = regex.compile("|".join(regex.escape(t["content"]) for t in settings["added_tokens"]) or r"(?!)").search
+    normalize = tokenizer.normalizer.normalize_str if tokenizer.normalizer else str
+    return lambda piece: words(normalize(piece)) if piece.isascii() and not added(piece) else [piece]
+
+
 @lru_cache(maxsize=2)
 def _encoder(path: str) -> PieceMemory:
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # one core a task; Spark runs the tasks side by side
@@ -118,14 +139,16 @@ def _encoder(path: str) -> PieceMemory:
     tokenizer.no_truncation()
     tokenizer.no_padding()
 
-    def encode_new(pieces: list[str]) -> list[bytes]:
-        found = tokenizer.encode_batch_fast([p[1:] if p[0] == " " else p for p in pieces], add_special_tokens=False)
-        ids = [e.ids for e in found]
+    def encode_words(words: list[str]) -> list[bytes]:
+        ids = [e.ids for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
         data = np.fromiter((i for e in ids for i in e), "<u4").tobytes()
         ends = (np.cumsum([len(e) for e in ids], dtype=np.int64) * 4).tolist()
         return [data[a:b] for a, b in zip([0, *ends], ends)]
 
-    return PieceMemory(encode_new)
+    words = PieceMemory(encode_words)
+    cut = _word_cutter(tokenizer)
+    # "word", "word," and "(Word)" are pieces of their own, but few words are new
+    return PieceMemory(lambda pieces: words.encode([cut(p[1:] if p[0] == " " else p) for p in pieces]))
 
 
 def write_token_files(
@@ -216,10 +239,12 @@ def read_token_digests(manifest: DataFrame, folder: str) -> DataFrame:
                     "ids_crc32": pa.array(sums, pa.int64()),
                 })
 
+    # the manifest is small, but each of its rows stands for a file to read
+    total = manifest.agg(F.sum("tokens")).first()[0] or 0
     return (
         manifest.select("file", "doc_ids", "counts")
         .join(starts, "file")
-        .repartition("file")
+        .repartition(1 + total // FILE_TOKENS, "file")
         .mapInArrow(run, CHECK_SCHEMA)
     )
 
