@@ -34,6 +34,9 @@ LEAST_SHARED_BYTES = 100
 ARCHIVE_BYTES = 256_000_000
 BLOCK_ENTRIES = 3000
 
+#: Bytes of archives that one task reads back.
+READ_BYTES = 16_000_000
+
 ENTRIES_SCHEMA = "key string, file string, offset long, size long"
 DIRECTORY_SCHEMA = "first_key string, file string, offset long, size long"
 RECORDS_SCHEMA = "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long"
@@ -52,13 +55,18 @@ def url_key(url: str | None) -> str:
     return ",".join(reversed(host.split("."))) + ")" + path
 
 
+def target_uri(url: str | None) -> str:
+    """The URL as records state it."""
+    return quote(url or "about:blank", safe=":/?#[]@!$&()*+,;=%~")
+
+
 def record(page_id: int | None, url: str | None, payload: bytes, digest: str, refers_to: int | None, date: str) -> bytes:
     """One compressed WARC record; with ``refers_to`` a revisit without payload."""
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     body = http if refers_to is not None else http + payload
     head = [
         "WARC/1.1", f"WARC-Type: {'response' if refers_to is None else 'revisit'}", f"WARC-Record-ID: <urn:page:{page_id}>",
-        f"WARC-Target-URI: {quote(url or 'about:blank', safe=':/?#[]@!$&()*+,;=%~')}", f"WARC-Date: {date}",
+        f"WARC-Target-URI: {target_uri(url)}", f"WARC-Date: {date}",
         f"WARC-Payload-Digest: sha256:{digest}", "Content-Type: application/http;msgtype=response", f"Content-Length: {len(body)}",
     ]
     if refers_to is not None:
@@ -186,12 +194,15 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
             found = list(map(parse_record, _read_ranges(f"{folder}/archives", iter(rows))))
             yield pa.RecordBatch.from_arrays([pa.array([r[n] for r in found], t) for n, t in zip(names, types)], names=names)
 
+    # the rows are small, but each stands for many bytes to read
+    directory = spark.read.schema(DIRECTORY_SCHEMA).parquet(f"{folder}/directory").select("file", "offset", "size")
+    tasks = lambda places: 1 + (places.agg(F.sum("size")).first()[0] or 0) // READ_BYTES
     return (
-        spark.read.schema(DIRECTORY_SCHEMA).parquet(f"{folder}/directory").select("file", "offset", "size")
-        .repartition("file", "offset")
+        directory.repartition(tasks(directory), "file", "offset")
         .mapInArrow(read_blocks, ENTRIES_SCHEMA)
         .select("file", "offset", "size")
-        .repartitionByRange("file", "offset").sortWithinPartitions("file", "offset")
+        .repartitionByRange(tasks(spark.read.schema(ENTRIES_SCHEMA).parquet(f"{folder}/entries")), "file", "offset")
+        .sortWithinPartitions("file", "offset")
         .mapInArrow(read_records, RECORDS_SCHEMA)
     )
 
@@ -206,12 +217,13 @@ class CaptureIndex:
         self.keys = rows["first_key"].to_pylist()
 
     def captures(self, url: str) -> list[dict]:
-        """All records of a URL, as ``parse_record`` gives them."""
+        """All records of exactly this URL, as ``parse_record`` gives them; a key can stand for several URLs."""
         key = url_key(url)
         # entries of the key may begin in the block before the first that starts with it
         blocks = self.blocks[max(0, bisect.bisect_left(self.keys, key) - 1) : bisect.bisect_right(self.keys, key)]
         entries = [json.loads(line) for b in _read_ranges(f"{self.folder}/index", iter(blocks)) for line in zlib.decompress(b).decode().split("\n")]
-        return [parse_record(data) for data in _read_ranges(f"{self.folder}/archives", (tuple(e[1:]) for e in entries if e[0] == key))]
+        found = map(parse_record, _read_ranges(f"{self.folder}/archives", (tuple(e[1:]) for e in entries if e[0] == key)))
+        return [r for r in found if r["url"] == target_uri(url)]
 
 
 def page_archives(spark: SparkSession, source: str) -> DataFrame:

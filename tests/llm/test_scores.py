@@ -106,16 +106,18 @@ def test_language_training_takes_whole_texts(spark):
 def test_archives_round_trip(spark, scratch):
     page = "<p>" + "é long page " * 20
     rows = [(5, "http://a.example/x", page), (2, "http://b.example/y?q=1", page), (7, None, page), (2, "http://b.example/y?q=1", page),
-            (1, "http://a.example/x", None), (3, "http://[bad", "short"), (4, "http://a.example/z", "short"), (None, "http://a.example/n", page + "!")]
+            (1, "http://a.example/x", None), (3, "http://[bad", "short"), (4, "http://a.example/z", "short"), (None, "http://a.example/n", page + "!"),
+            (8, "https://www.a.example:8080/x", "other")]
     warc.write_archives(spark.createDataFrame(rows, "page_id long, url string, html string"), scratch)
     got = sorted(((r.page_id or 0), r.payload_bytes, r.record_type, r.refers_to) for r in warc.read_archives(spark, scratch).collect())
     size = len(page.encode())
     assert got == [(0, size + 1, "response", None), (1, 0, "response", None), (2, size, "response", None), (2, size, "response", None),
-                   (3, 5, "response", None), (4, 5, "response", None), (5, size, "revisit", 2), (7, size, "revisit", 2)]
+                   (3, 5, "response", None), (4, 5, "response", None), (5, size, "revisit", 2), (7, size, "revisit", 2), (8, 5, "response", None)]
     index = warc.CaptureIndex(spark, scratch)
     assert sorted(r["page_id"] for r in index.captures("http://a.example/x")) == [1, 5]
     assert index.captures("http://b.example/y?q=1")[0]["payload"].decode() == page
     assert index.captures("http://c.example/") == []
+    assert [r["page_id"] for r in index.captures("https://www.a.example:8080/x")] == [8]
     empty = f"{scratch}/empty"
     warc.write_archives(spark.createDataFrame([], "page_id long, url string, html string"), empty)
     assert warc.read_archives(spark, empty).count() == 0
