@@ -17,9 +17,11 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import uuid
 import zlib
-from collections.abc import Callable, Iterator
+from array import array
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -111,23 +113,16 @@ class TokenFile:
         return int(self.slice(place, place + 1)[0])
 
 
-def _word_cutter(tokenizer) -> Callable[[str], list[str]]:
-    """A function that cuts a piece of text where the vocabulary itself cuts it, so that each part can be encoded alone.
-
-    This needs a vocabulary that keeps the matches of a pattern as words, and
-    a piece in ASCII, which no normal form changes once it is normalised.
-    Other pieces stay whole, as do those that may hold an added token.
-    """
-    settings = json.loads(tokenizer.to_str())
+def _word_pattern(settings: dict) -> str | None:
+    """The pattern whose matches in lower-cased ASCII text are the words of a vocabulary with these settings, if it has one."""
     steps = settings["pre_tokenizer"] or {}
-    first = steps.get("pretokenizers", [steps])[0]
-    pattern = first.get("pattern", {}).get("Regex")
-    if not (pattern and first["type"] == "Split" and first["behavior"] == "Removed" and first["invert"]):
-        return lambda piece: [piece]
-    words = regex.compile(pattern).findall
-    added = regex.compile("|".join(regex.escape(t["content"]) for t in settings["added_tokens"]) or r"(?!)").search
-    normalize = tokenizer.normalizer.normalize_str if tokenizer.normalizer else str
-    return lambda piece: words(normalize(piece)) if piece.isascii() and not added(piece) else [piece]
+    first, *rest = steps.get("pretokenizers", [steps])
+    by_pattern = first.get("type") == "Split" and first["behavior"] == "Removed" and first["invert"] and "Regex" in first["pattern"]
+    # bytes stand for themselves if they are visible ASCII
+    by_bytes = all(s["type"] == "ByteLevel" and not s["add_prefix_space"] and not s["use_regex"] for s in rest)
+    normal = settings["normalizer"] or {}
+    kinds = {s["pattern"].get("Regex") if s["type"] == "Replace" else s["type"] for s in normal.get("normalizers", [normal]) if s}
+    return first["pattern"]["Regex"] if by_pattern and by_bytes and "Lowercase" in kinds <= {"NFC", "Lowercase", r"\s+"} else None
 
 
 @lru_cache(maxsize=2)
@@ -138,17 +133,27 @@ def _encoder(path: str) -> PieceMemory:
     tokenizer = Tokenizer.from_file(path)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-
-    def encode_words(words: list[str]) -> list[bytes]:
-        ids = [e.ids for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-        data = np.fromiter((i for e in ids for i in e), "<u4").tobytes()
-        ends = (np.cumsum([len(e) for e in ids], dtype=np.int64) * 4).tolist()
-        return [data[a:b] for a, b in zip([0, *ends], ends)]
-
-    words = PieceMemory(encode_words)
-    cut = _word_cutter(tokenizer)
-    # "word", "word," and "(Word)" are pieces of their own, but few words are new
-    return PieceMemory(lambda pieces: words.encode([cut(p[1:] if p[0] == " " else p) for p in pieces]))
+    settings = json.loads(tokenizer.to_str())
+    pattern = _word_pattern(settings)
+    words_of = regex.compile(pattern or "").findall
+    added = re.compile("|".join(re.escape(t["content"]) for t in settings["added_tokens"]) or "(?!)").search
+    model = tokenizer.model
+
+    @lru_cache(maxsize=500_000)
+    def encode_word(word: str) -> bytes:
+        return array("I", [token.id for token in model.tokenize(word)]).tobytes()
+
+    def encode_new(pieces: list[str]) -> list[bytes]:
+        pieces = [p[1:] if p[0] == " " else p for p in pieces]
+        # "word", "word," and "(Word)" are pieces of their own, but hold few new words
+        by_word = [bool(pattern) and p.isascii() and p.isprintable() and not added(p) for p in pieces]
+        whole = iter(tokenizer.encode_batch_fast([p for p, cut in zip(pieces, by_word) if not cut], add_special_tokens=False))
+        return [
+            b"".join(map(encode_word, words_of(p.lower()))) if cut else array("I", next(whole).ids).tobytes()
+            for p, cut in zip(pieces, by_word)
+        ]
+
+    return PieceMemory(encode_new)
 
 
 def write_token_files(
