@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daybook.llm.hashing import HASH_CHARS, LETTERS, word_part_hashes
+from daybook.llm.hashing import HASH_CHARS, LETTERS, letter_bytes, word_part_hashes
 from daybook.llm.labels import in_fold, labelled_texts
 from daybook.llm.pieces import text_blocks
 
@@ -29,18 +29,27 @@ SAMPLE_ROWS = 8000
 MAX_TERMS = 2048
 #: Least chi-square of a term's link with the label.
 MIN_CHI2 = 25.0
+#: Terms, those nearest to being in half of the documents first, whose pairs are tried too.
+PAIR_TERMS = 1024
 
 SCORES_SCHEMA = "doc_id long, score double, predicted int"
 
 
 def document_terms(texts: list[str]) -> Iterator[np.ndarray]:
     """The distinct hashed terms of each text, without case."""
-    parts, bounds = word_part_hashes([t.lower().encode() for t in texts], LETTERS, TERM_SIZES)
+    parts, bounds = word_part_hashes(list(map(letter_bytes, texts)), LETTERS, TERM_SIZES)
     terms = np.stack([((p + np.uint64(n)) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - HASH_BITS) for n, p in enumerate(parts)], axis=1).astype(np.int32)
     for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
         yield np.unique(terms[a:b])
 
 
+def _places(terms: np.ndarray) -> np.ndarray:
+    """The place of every hashed term among ``terms``, or -1."""
+    place = np.full(1 << HASH_BITS, -1, np.int16)
+    place[terms] = np.arange(len(terms))
+    return place
+
+
 @dataclass
 class FactorizationMachine:
     """Weights of the kept terms; ``place`` maps a hashed term to its row or to -1."""
@@ -51,9 +60,7 @@ class FactorizationMachine:
     factors: np.ndarray
 
     def places(self) -> np.ndarray:
-        place = np.full(1 << HASH_BITS, -1, np.int16)
-        place[self.terms] = np.arange(len(self.terms))
-        return place
+        return _places(self.terms)
 
     def score(self, rows: np.ndarray) -> float:
         """Probability of the label for a document with the terms at ``rows``."""
@@ -63,27 +70,61 @@ class FactorizationMachine:
         return 1 / (1 + np.exp(-min(max(z, -30.0), 30.0)))
 
 
+def _presence(documents: list[np.ndarray], place: np.ndarray, terms: int) -> np.ndarray:
+    """One row per document with 1 for each term it has, given by its place or -1."""
+    x = np.zeros((len(documents), terms), np.float32)
+    for row, document in zip(x, documents):
+        at = place[document]
+        row[at[at >= 0]] = 1
+    return x
+
+
+def _chi2(having: np.ndarray, positive_having: np.ndarray, positive: int, n: int) -> np.ndarray:
+    """How strongly having something is linked with the label, from counts of documents."""
+    spread = having * (n - having) * positive * (n - positive)
+    return np.divide(n * (n * positive_having - having * positive) ** 2, spread, out=np.zeros_like(spread), where=spread > 0)
+
+
+def term_links(documents: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
+    """For each hashed term the chi-square of its link with the label.
+
+    A term counts with its best pair where having both terms says far more
+    than having either, so words that mean nothing alone are found too.
+    """
+    positive, n = int(labels.sum()), len(labels)
+    flat = np.concatenate([np.zeros(0, np.int32), *documents])
+    having = np.bincount(flat, minlength=1 << HASH_BITS).astype(float)
+    owners = np.repeat(labels, [len(d) for d in documents])
+    links = _chi2(having, np.bincount(flat, weights=owners, minlength=1 << HASH_BITS), positive, n)
+    tried = np.argsort(-having * (n - having), kind="stable")[:PAIR_TERMS]
+    x = _presence(documents, _places(tried), len(tried))
+    pairs = _chi2((x.T @ x).astype(float), (x.T @ (x * labels.astype(np.float32)[:, None])).astype(float), positive, n)
+    alone = np.maximum(links[tried], links[tried][:, None])
+    links[tried] = np.maximum(links[tried], np.where(pairs >= MIN_CHI2 + 2 * alone, pairs, 0).max(axis=1))
+    return links
+
+
+def _adam_step(moments: list, gradient: np.ndarray, step: int) -> np.ndarray:
+    """The change that Adam makes for a gradient; ``moments`` are its running mean and square."""
+    moments[:] = 0.9 * moments[0] + 0.1 * gradient, 0.99 * moments[1] + 0.01 * gradient**2
+    return 0.05 * (moments[0] / (1 - 0.9**step)) / (np.sqrt(moments[1] / (1 - 0.99**step)) + 1e-8)
+
+
 def fit(documents: list[np.ndarray], labels: np.ndarray, factors: int = 8, steps: int = 300, decay: float = 1e-3) -> FactorizationMachine:
     """Learn from the term sets of labelled documents by full-batch Adam on the log loss."""
     positive, n = int(labels.sum()), len(labels)
     bias = float(np.log((positive + 0.5) / (n - positive + 0.5)))
-    owner = np.repeat(np.arange(n), [len(d) for d in documents])
-    flat = np.concatenate([np.zeros(0, np.int32), *documents])
-    with_term = np.bincount(flat, minlength=1 << HASH_BITS).astype(float)
-    both = np.bincount(flat, weights=labels[owner], minlength=1 << HASH_BITS)
-    spread = with_term * (n - with_term) * positive * (n - positive)
-    chi2 = np.divide(n * (n * both - with_term * positive) ** 2, spread, out=np.zeros_like(spread), where=spread > 0)
-    terms = np.argsort(-chi2, kind="stable")[:MAX_TERMS]
-    terms = np.sort(terms[chi2[terms] >= MIN_CHI2])
+    links = term_links(documents, labels)
+    terms = np.argsort(-links, kind="stable")[:MAX_TERMS]
+    terms = np.sort(terms[links[terms] >= MIN_CHI2])
     m = len(terms)
     model = FactorizationMachine(bias, terms, np.zeros(m, np.float32), np.zeros((m, factors), np.float32))
     if not m:
         return model
-    place = model.places()[flat]
-    x = np.zeros((n, m), np.float32)
-    x[owner[place >= 0], place[place >= 0]] = 1
+    x = _presence(documents, model.places(), m)
     theta = np.concatenate([np.zeros((m, 1)), np.random.default_rng(1).normal(0, 0.01, (m, factors))], axis=1).astype(np.float32)
-    mean, square, y = np.zeros_like(theta), np.zeros_like(theta), labels.astype(np.float32)
+    y = labels.astype(np.float32)
+    moments, bias_moments = [0.0, 0.0], [0.0, 0.0]
     for step in range(1, steps + 1):
         w, v = theta[:, :1], theta[:, 1:]
         sums = x @ v
@@ -91,10 +132,9 @@ def fit(documents: list[np.ndarray], labels: np.ndarray, factors: int = 8, steps
         error = (1 / (1 + np.exp(-z.clip(-30, 30))) - y) / n
         by_term = x.T @ np.concatenate([error[:, None], error[:, None] * sums], axis=1)
         gradient = np.concatenate([by_term[:, :1], by_term[:, 1:] - by_term[:, :1] * v], axis=1) + decay / m * theta
-        mean = 0.9 * mean + 0.1 * gradient
-        square = 0.99 * square + 0.01 * gradient**2
-        theta -= 0.05 * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
-    model.weights, model.factors = theta[:, 0], theta[:, 1:]
+        theta -= _adam_step(moments, gradient, step)
+        bias -= float(_adam_step(bias_moments, error.sum(), step))
+    model.bias, model.weights, model.factors = bias, theta[:, 0], theta[:, 1:]
     return model
 
 
@@ -115,8 +155,8 @@ def train(sample: DataFrame) -> FactorizationMachine:
 def score(documents: DataFrame, model: FactorizationMachine) -> DataFrame:
     """(doc_id, score, predicted) of every text; ``predicted`` is 1 from a score of 0.5.
 
-    Null and empty texts have no terms and get the score that the label's
-    frequency gives.  Repeated rows give repeated results; other columns are
+    Null and empty texts have no terms and get the score of documents
+    without any kept term.  Repeated rows give repeated results; other columns are
     not read.
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)

@@ -3,6 +3,7 @@
 import random
 import zlib
 
+import numpy as np
 import pytest
 
 from daybook.llm import language, quality, toxicity, warc
@@ -45,6 +46,27 @@ def test_held_out_accuracy(labelled, model, label):
     assert len({round(r.score, 6) for r in model.score(table, none).collect()}) == 1
 
 
+def test_toxicity_learns_pairs_of_words_that_mean_nothing_alone():
+    rng = random.Random(7)
+    texts, labels = [], []
+    for n in range(1200):
+        both = [rng.random() < 0.5, rng.random() < 0.5]  # made-up rule: exactly one of two words is toxic
+        words = rng.choices(CALM, k=20) + [w for w, there in zip(["zorgon", "quimble"], both) if there]
+        rng.shuffle(words)
+        texts.append(" ".join(words))
+        labels.append(both[0] != both[1])
+    terms, labels = list(toxicity.document_terms(texts)), np.array(labels, float)
+    model = toxicity.fit(terms[:800], labels[:800])
+    place = model.places()
+    right = [(model.score(place[t][place[t] >= 0]) >= 0.5) == label for t, label in zip(terms[800:], labels[800:])]
+    assert sum(right) >= 0.95 * len(right)
+
+
+def test_words_end_at_curly_quotes():
+    plain, quoted, other = toxicity.document_terms(["you blorp you", "you “BLORP”… you", "you blorpé you"])
+    assert plain.tolist() == quoted.tolist() != other.tolist()
+
+
 def test_suffix_automaton_knows_exactly_the_substrings():
     text = [1, 2, 1, 1, 2, 3, 1, 2, 1]
     after = language.suffix_automaton(text)
