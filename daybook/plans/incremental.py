@@ -40,6 +40,9 @@ from daybook.session import path_exists, run_folder
 from daybook.sources import SCHEMAS, FrameSources, read_sources
 from daybook.streaming.feeds import feed_stream
 
+#: Bytes of each feed's files in one micro-batch of the whole-folder run.
+BATCH_BYTES = 256 * 1024 * 1024
+
 _RENTAL_COLS = [f.name for f in SCHEMAS["rental"].fields]
 _PAYMENT_COLS = [f.name for f in SCHEMAS["payment"].fields]
 
@@ -53,11 +56,11 @@ def _on_days(column: str, days: list) -> Column:
     return known | F.col(column).isNull() if None in days else known
 
 
-def _tagged_feeds(spark: SparkSession, feed: str, max_files: int | None) -> DataFrame:
-    rentals = feed_stream(spark, feed, "rental", max_files).select(
+def _tagged_feeds(spark: SparkSession, feed: str, max_files: int | None, max_bytes: int | None) -> DataFrame:
+    rentals = feed_stream(spark, feed, "rental", max_files, max_bytes).select(
         F.lit("rental").alias("feed"), *[F.col(c).alias(f"r_{c}") for c in _RENTAL_COLS]
     )
-    payments = feed_stream(spark, feed, "payment", max_files).select(
+    payments = feed_stream(spark, feed, "payment", max_files, max_bytes).select(
         F.lit("payment").alias("feed"), *[F.col(c).alias(f"p_{c}") for c in _PAYMENT_COLS]
     )
     return rentals.unionByName(payments, allowMissingColumns=True)
@@ -104,17 +107,23 @@ class IncrementalReport:
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Fold one micro-batch of tagged feed rows into the stored report."""
         spark = self.spark
+        first = not path_exists(spark, f"{self.root}/history")
         batch = batch.persist()
         touched = self._store_batch(batch, batch_id)
         # bounded by the calendar span
-        day_list = [r[0] for r in self._rows_of("rental", touched).select("rental_day").distinct().collect()]
+        rows = self._history("rental") if first else self._rows_of("rental", touched)
+        day_list = [r[0] for r in rows.select("rental_day").distinct().collect()]
         batch.unpersist()
         if not day_list:
             return
-        # the history is partitioned by rental day, so this reads only the affected days' files
-        on_days = self._history("rental").filter(_on_days("rental_day", day_list)).select("rental_id").distinct()
-        versions = self._rows_of("rental", on_days).drop("rental_day")
-        pays = self._rows_of("payment", on_days)
+        on_days = None
+        if first:  # every stored row is of this batch: nothing to look up
+            versions, pays = self._history("rental").drop("rental_day"), self._history("payment")
+        else:
+            # the history is partitioned by rental day, so this reads only the affected days' files
+            on_days = self._history("rental").filter(_on_days("rental_day", day_list)).select("rental_id").distinct().persist()
+            versions = self._rows_of("rental", on_days).drop("rental_day")
+            pays = self._rows_of("payment", on_days)
         dims = read_sources(spark, self.dims)
         frames = {name: dims.table(name) for name in SCHEMAS if name not in ("rental", "payment")}
         frames.update(rental=versions, payment=pays)
@@ -129,14 +138,22 @@ class IncrementalReport:
         prev = F.lag("total_rentals").over(Window.orderBy(REPORT_KEY))
         merged = merged.withColumn("rental_difference", F.coalesce(F.col("total_rentals") - prev, F.lit(0)))
         validated_replace(table, conform(merged, REPORT_SCHEMA), REPORT_KEY)
+        if on_days is not None:
+            on_days.unpersist()
 
 
 def run_incremental_report(spark: SparkSession, feed: str, dims: str, root: str, checkpoint: str,
-                           max_files: int | None = None, available_now: bool = True) -> StreamingQuery:
-    """Start the incremental report over the rental and payment files under ``feed``."""
+                           max_files: int | None = None, available_now: bool = True,
+                           max_bytes: int | None = None) -> StreamingQuery:
+    """Start the incremental report over the rental and payment files under ``feed``.
+
+    A micro-batch takes at most ``max_files`` files or ``max_bytes`` bytes of
+    each feed.  Every batch refreshes all of its affected days, so many small
+    batches cost more than a few large ones; the stored report is the same.
+    """
     job = IncrementalReport(spark, root, dims)
     w = (
-        _tagged_feeds(spark, feed, max_files).writeStream
+        _tagged_feeds(spark, feed, max_files, max_bytes).writeStream
         .option("checkpointLocation", checkpoint)
         .foreachBatch(job.apply)
     )
@@ -146,9 +163,12 @@ def run_incremental_report(spark: SparkSession, feed: str, dims: str, root: str,
 
 
 def daily_report_incremental(spark: SparkSession, source: str) -> DataFrame:
-    """Run the incremental report over a folder's tables, one file of each feed per batch; read it back."""
+    """Run the incremental report over a folder's tables in batches of ``BATCH_BYTES`` of each feed; read it back.
+
+    The number of batches follows the size of the feeds, not the number of files they were cut into.
+    """
     base = run_folder(spark, "daily_report_incremental")
-    run_incremental_report(spark, source, source, base, f"{base}/checkpoint", max_files=1).awaitTermination()
+    run_incremental_report(spark, source, source, base, f"{base}/checkpoint", max_bytes=BATCH_BYTES).awaitTermination()
     return read_report(spark, base)
 
 

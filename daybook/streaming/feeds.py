@@ -31,15 +31,19 @@ from daybook.sources import SCHEMAS
 from daybook.streaming.state import read_states, run_states
 
 
-def feed_stream(spark: SparkSession, folder: str, table: str, max_files: int | None = None) -> DataFrame:
+def feed_stream(spark: SparkSession, folder: str, table: str, max_files: int | None = None,
+                max_bytes: int | None = None) -> DataFrame:
     """A table under ``folder`` as a stream, with the declared schema.
 
     The table is one file ``<table>.parquet``, a folder of part files of that
-    name, or numbered arrival files ``<table>-<n>.parquet``.
+    name, or numbered arrival files ``<table>-<n>.parquet``.  ``max_files`` or
+    ``max_bytes`` bounds what one micro-batch takes of it.
     """
     reader = spark.readStream.schema(SCHEMAS[table])
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
+    if max_bytes:
+        reader = reader.option("maxBytesPerTrigger", max_bytes)
     return reader.parquet(f"{folder}/{{{table}.parquet,{table}-*.parquet}}")
 
 

@@ -36,6 +36,17 @@ def test_incremental_report_equals_full_report(spark, sf001, tmp_path, parts):
     assert spark_rows(incremental.read_report(spark, root)) == want
 
 
+def test_number_of_batches_does_not_follow_the_number_of_files(spark, sf001, tmp_path, monkeypatch):
+    feed = tmp_path / "feed"
+    shutil.copytree(sf001, feed, ignore=shutil.ignore_patterns("rental.parquet", "payment.parquet"))
+    split(sf001, "rental", str(feed), 5)
+    split(sf001, "payment", str(feed), 5)
+    monkeypatch.setattr(incremental, "run_folder", lambda spark, job: str(tmp_path / job))
+    got = spark_rows(incremental.daily_report_incremental(spark, str(feed)))
+    assert got == spark_rows(report.daily_report(spark, sf001))
+    assert incremental.report_table(spark, str(tmp_path / "daily_report_incremental")).manifest().count() == 1
+
+
 def test_incremental_report_with_a_stop_between_files(spark, sf001, tmp_path):
     feed = tmp_path / "feed"
     feed.mkdir()
