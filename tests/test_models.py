@@ -45,6 +45,11 @@ def test_recommendations_are_unrented_and_ten_each(spark, sf001):
     assert per.filter(F.col("n") < 10).count() <= 1  # only an account that rented nearly everything
 
 
+def test_recommendations_score_without_reading_the_feed_again(spark, sf001):
+    recs = recommend.film_recommendations(spark, sf001)
+    assert not [f for f in recs.inputFiles() if "rental.parquet" in f]
+
+
 def test_segments_cover_known_renting_customers(spark, sf001):
     seg = customers.customer_segments(spark, sf001)
     d = data_of(spark, sf001)
