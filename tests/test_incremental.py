@@ -50,10 +50,11 @@ def test_number_of_batches_does_not_follow_the_number_of_files(spark, sf001, tmp
 def test_report_drift_is_empty_over_batches_of_several_files(spark, sf001, tmp_path, monkeypatch):
     feed = tmp_path / "feed"
     shutil.copytree(sf001, feed, ignore=shutil.ignore_patterns("rental.parquet", "payment.parquet"))
-    split(sf001, "rental", str(feed), 4)
-    split(sf001, "payment", str(feed), 4)
+    for table in ("rental", "payment"):
+        (feed / f"{table}.parquet").mkdir()
+        split(sf001, table, str(feed / f"{table}.parquet"), 4)
     monkeypatch.setattr(incremental, "run_folder", lambda spark, job: str(tmp_path / job))
-    monkeypatch.setattr(incremental, "BATCH_BYTES", int(0.6 * sum(f.stat().st_size for f in feed.glob("rental-*"))))
+    monkeypatch.setattr(incremental, "BATCH_BYTES", int(0.6 * sum(f.stat().st_size for f in feed.glob("rental.parquet/*"))))
     assert incremental.report_drift(spark, str(feed)).count() == 0
     assert incremental.report_table(spark, str(tmp_path / "daily_report_incremental")).manifest().count() == 2
 
