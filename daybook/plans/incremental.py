@@ -5,9 +5,9 @@ Structured Streaming query reads both feeds (its checkpoint records which
 files were processed, so a stopped run resumes exactly where it stopped) and
 handles each micro-batch in ``foreachBatch``:
 
-1. the batch's rows are added to a history (rentals by rental day and batch,
-   payments by batch); a replayed batch overwrites only what it wrote before,
-   so no row is stored twice;
+1. the batch's rows are added to a history, in a folder for each batch; a
+   replayed batch overwrites only what it wrote before, so no row is stored
+   twice;
 2. the affected days are those of every delivered version of each rental that
    the batch touches (new versions, and rentals of new payments);
 3. the report is recomputed for the affected days only, from the rentals that
@@ -21,7 +21,8 @@ handles each micro-batch in ``foreachBatch``:
 Every step is deterministic given the history up to the batch, so replaying
 a batch after a failure rewrites the same rows.  Rentals and payments are
 looked up within the touched range of rental ids, which Parquet's statistics
-narrow to few files, since ids grow over time.  Dimension tables are read
+narrow to few files, since ids grow over time.  Where a batch affects every
+day there is, the whole history is read without lookups.  Dimension tables are read
 whole at each micro-batch.
 """
 
@@ -38,9 +39,9 @@ from daybook.plans.report import REPORT_KEY, REPORT_SCHEMA, conform, daily_repor
 from daybook.plans.store import validated_replace
 from daybook.session import path_exists, run_folder
 from daybook.sources import SCHEMAS, FrameSources, read_sources
-from daybook.streaming.feeds import feed_stream
+from daybook.streaming.feeds import feed_bytes, feed_stream
 
-#: Bytes of each feed's files in one micro-batch of the whole-folder run.
+#: Least bytes of each feed's files in one micro-batch of the whole-folder run.
 BATCH_BYTES = 256 * 1024 * 1024
 
 _RENTAL_COLS = [f.name for f in SCHEMAS["rental"].fields]
@@ -75,13 +76,23 @@ class IncrementalReport:
         self.dims = dims
 
     def _history(self, table: str) -> DataFrame:
-        """Every stored row of a feed; rentals have their ``rental_day`` as a partition."""
+        """Every stored row of a feed; rentals have their ``rental_day`` too."""
         path = f"{self.root}/history/{table}"
         schema = T.StructType([*SCHEMAS[table].fields, *([T.StructField("rental_day", T.DateType())] if table == "rental" else [])])
         if not path_exists(self.spark, path):
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(path).select(*schema.names)
 
+    def _stored_days(self, batch_id: int | None = None) -> set:
+        """The days of all stored rentals, or of those that one batch delivered."""
+        path = f"{self.root}/history/rental"
+        if not path_exists(self.spark, path):
+            return set()
+        rows = self.spark.read.schema("rental_day date, batch_id long").parquet(path)
+        if batch_id is not None:
+            rows = rows.filter(F.col("batch_id") == batch_id)
+        return {r[0] for r in rows.select("rental_day").distinct().collect()}
+
     def _rows_of(self, table: str, ids: DataFrame) -> DataFrame:
         """The stored rows of the rentals in ``ids`` (rental_id)."""
         low, high = ids.agg(F.min("rental_id"), F.max("rental_id")).first()
@@ -93,11 +104,10 @@ class IncrementalReport:
             batch.filter(F.col("feed") == feed).select(*[F.col(f"{feed[0]}_{c}").alias(c) for c in columns])
             for feed, columns in (("rental", _RENTAL_COLS), ("payment", _PAYMENT_COLS))
         )
+        # a file holds a range of days; a folder for each day would cost more than the rows in it
         (
-            rentals.withColumn("rental_day", day_of("rental_date")).withColumn("batch_id", F.lit(batch_id))
-            .repartition("rental_day")  # one file for each day
-            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .partitionBy("rental_day", "batch_id").parquet(f"{self.root}/history/rental")
+            rentals.withColumn("rental_day", day_of("rental_date")).repartitionByRange("rental_day")
+            .write.mode("overwrite").parquet(f"{self.root}/history/rental/batch_id={batch_id}")
         )
         # a payment without a rental id can never join a rental: it is not kept
         payments = payments.filter(F.col("rental_id").isNotNull())
@@ -107,20 +117,22 @@ class IncrementalReport:
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Fold one micro-batch of tagged feed rows into the stored report."""
         spark = self.spark
-        first = not path_exists(spark, f"{self.root}/history")
         batch = batch.persist()
         touched = self._store_batch(batch, batch_id)
         # bounded by the calendar span
-        rows = self._history("rental") if first else self._rows_of("rental", touched)
-        day_list = [r[0] for r in rows.select("rental_day").distinct().collect()]
+        every_day, own_days = self._stored_days(), self._stored_days(batch_id)
+        if own_days == every_day:
+            day_list = list(every_day)
+        else:
+            day_list = [r[0] for r in self._rows_of("rental", touched).select("rental_day").distinct().collect()]
         batch.unpersist()
         if not day_list:
             return
         on_days = None
-        if first:  # every stored row is of this batch: nothing to look up
+        if len(day_list) == len(every_day):  # the whole history is affected: nothing to look up
             versions, pays = self._history("rental").drop("rental_day"), self._history("payment")
         else:
-            # the history is partitioned by rental day, so this reads only the affected days' files
+            # a batch's files are cut by rental day, so this reads little beyond the affected days
             on_days = self._history("rental").filter(_on_days("rental_day", day_list)).select("rental_id").distinct().persist()
             versions = self._rows_of("rental", on_days).drop("rental_day")
             pays = self._rows_of("payment", on_days)
@@ -165,10 +177,12 @@ def run_incremental_report(spark: SparkSession, feed: str, dims: str, root: str,
 def daily_report_incremental(spark: SparkSession, source: str) -> DataFrame:
     """Run the incremental report over a folder's tables in batches of ``BATCH_BYTES`` of each feed; read it back.
 
-    The number of batches follows the size of the feeds, not the number of files they were cut into.
+    The number of batches follows the size of the feeds, not the number of files they were cut into.  Larger feeds
+    come in larger batches, about half a feed each: a batch may touch every day, and then costs a whole report.
     """
     base = run_folder(spark, "daily_report_incremental")
-    run_incremental_report(spark, source, source, base, f"{base}/checkpoint", max_bytes=BATCH_BYTES).awaitTermination()
+    size = max(BATCH_BYTES, *(-(-feed_bytes(spark, source, table) // 2) for table in ("rental", "payment")))
+    run_incremental_report(spark, source, source, base, f"{base}/checkpoint", max_bytes=size).awaitTermination()
     return read_report(spark, base)
 
 

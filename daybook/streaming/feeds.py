@@ -44,7 +44,17 @@ def feed_stream(spark: SparkSession, folder: str, table: str, max_files: int | N
         reader = reader.option("maxFilesPerTrigger", max_files)
     if max_bytes:
         reader = reader.option("maxBytesPerTrigger", max_bytes)
-    return reader.parquet(f"{folder}/{{{table}.parquet,{table}-*.parquet}}")
+    return reader.parquet(_feed_files(folder, table))
+
+
+def _feed_files(folder: str, table: str) -> str:
+    return f"{folder}/{{{table}.parquet,{table}-*.parquet}}"
+
+
+def feed_bytes(spark: SparkSession, folder: str, table: str) -> int:
+    """Bytes of the files that ``feed_stream`` would read; their contents are not read."""
+    files = spark.read.format("binaryFile").load(_feed_files(folder, table))
+    return files.agg(F.sum("length")).first()[0] or 0
 
 
 def _start(df: DataFrame, checkpoint: str, *, mode: str, batch_fn=None, path: str | None = None,

@@ -59,6 +59,20 @@ def test_report_drift_is_empty_over_batches_of_several_files(spark, sf001, tmp_p
     assert incremental.report_table(spark, str(tmp_path / "daily_report_incremental")).manifest().count() == 2
 
 
+def test_number_of_batches_does_not_grow_with_the_feeds(spark, sf001, tmp_path, monkeypatch):
+    feed = tmp_path / "feed"
+    shutil.copytree(sf001, feed, ignore=shutil.ignore_patterns("rental.parquet", "payment.parquet"))
+    split(sf001, "rental", str(feed), 12)
+    split(sf001, "payment", str(feed), 12)
+    monkeypatch.setattr(incremental, "run_folder", lambda spark, job: str(tmp_path / job))
+    monkeypatch.setattr(incremental, "BATCH_BYTES", 1)  # as if the feeds were many times as large as a batch
+    got = spark_rows(incremental.daily_report_incremental(spark, str(feed)))
+    assert got == spark_rows(report.daily_report(spark, sf001))
+    assert 2 <= incremental.report_table(spark, str(tmp_path / "daily_report_incremental")).manifest().count() <= 3
+    # a file for each of the 731 days would take far longer than its few rows
+    assert len(list((tmp_path / "daily_report_incremental/history/rental").rglob("*.parquet"))) < 100
+
+
 def test_incremental_report_with_a_stop_between_files(spark, sf001, tmp_path):
     feed = tmp_path / "feed"
     feed.mkdir()
