@@ -65,8 +65,9 @@ def shingles(text, width):
     return set(zip(*(words[n:] for n in range(width))))
 
 
-@pytest.mark.parametrize("width", [2, 5])
-def test_near_duplicate_groups(documents, corpus, scratch, width):
+@pytest.mark.parametrize("width, crowded", [(2, near_dedup.CROWDED), (5, near_dedup.CROWDED), (2, 1)])
+def test_near_duplicate_groups(documents, corpus, scratch, width, crowded, monkeypatch):
+    monkeypatch.setattr(near_dedup, "CROWDED", crowded)
     sets = [shingles(t, width) for t in corpus]
     label = list(range(len(sets)))
     for a, b in itertools.combinations(range(len(sets)), 2):
@@ -79,6 +80,18 @@ def test_near_duplicate_groups(documents, corpus, scratch, width):
     ]
 
 
+def test_a_quoted_passage_brings_few_pairs_together(spark, documents, scratch):
+    # made-up texts: all quote one passage, every tenth has a near copy
+    rng = random.Random(8)
+    words = lambda n: " ".join(f"w{rng.randrange(10**9)}" for _ in range(n))
+    passage = words(60)
+    texts = [f"{passage} {words(25)}" for _ in range(300)]
+    texts += [f"{t} more" for t in texts[::10]]
+    got = near_dedup.near_duplicate_groups(documents(texts), scratch, 2).collect()
+    assert {r.doc_id: r.component_id for r in got} == {n: n if n < 300 else 10 * (n - 300) for n in range(330)}
+    assert spark.read.parquet(f"{scratch}/meet-rest").count() < 330
+
+
 def test_rows_without_an_id_and_an_empty_table(documents, scratch):
     rows = [(None, "a b c"), (None, "a b c"), (3, "a b c"), (3, "a b c"), (5, "a b c")]
     got = near_dedup.near_duplicate_groups(documents(rows), f"{scratch}/1", 2).collect()
