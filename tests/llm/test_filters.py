@@ -92,6 +92,15 @@ def test_a_quoted_passage_brings_few_pairs_together(spark, documents, scratch):
     assert spark.read.parquet(f"{scratch}/meet-rest").count() < 330
 
 
+def test_only_large_groups_are_looked_up_by_their_values(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "BLOCK", 2)
+    labels = spark.createDataFrame([(1, 1), (2, 2), (10, 10), (11, 10), (12, 10), (20, 20)], "node long, label long")
+    # class 1 shares three values with the group of three classes, class 2 only two; none are listed for the single class 20
+    every = spark.createDataFrame([(1, 5), (1, 6), (1, 7), (2, 5), (2, 6), (10, 5), (11, 5), (11, 6), (12, 7)], "node long, token long")
+    meet = spark.createDataFrame([(1, 10, 3), (2, 10, 3), (2, 20, 1)], "node long, target long, size long")
+    assert {tuple(r) for r in near_dedup._worth_asking(meet, every, labels).collect()} == {(1, 10), (2, 20)}
+
+
 def test_rows_without_an_id_and_an_empty_table(documents, scratch):
     rows = [(None, "a b c"), (None, "a b c"), (3, "a b c"), (3, "a b c"), (5, "a b c")]
     got = near_dedup.near_duplicate_groups(documents(rows), f"{scratch}/1", 2).collect()
